@@ -12,6 +12,16 @@ _MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 
+def parse_int_sql(text: str) -> str:
+    """SQL: decimal integer text to bigint; null when absent, empty, non-decimal or out of range."""
+    return f"(CASE WHEN {text} RLIKE '^[+-]?[0-9]+$' THEN try_cast({text} AS BIGINT) END)"
+
+
+def parse_timestamp_sql(text: str) -> str:
+    """SQL: ISO text such as ``2014-06-04T13:18:18.120`` to a zone-less UTC timestamp, or null."""
+    return f"(CASE WHEN {text} RLIKE '^[0-9]' THEN try_cast({text} AS TIMESTAMP_NTZ) END)"
+
+
 def parse_int(text: Column) -> Column:
     """Decimal integer text to bigint; null when absent, empty, non-decimal or out of range."""
     return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))

@@ -17,17 +17,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumlens.functions.columns import parse_int, parse_timestamp, tag_list
+from forumlens.functions.columns import parse_int_sql, parse_timestamp_sql, tag_list
 from forumlens.sources.xmlrows import (
-    attribute_map_of,
-    attribute_pairs,
-    has_element_shape,
+    distinct_sql,
     is_record_line,
     is_well_formed,
-    names_distinct,
-    pair_names,
-    references_valid,
-    unescape,
+    names_sql,
+    pairs_sql,
+    record_line_sql,
+    references_sql,
+    shape_sql,
+    unescape_sql,
+    values_sql,
 )
 
 PROVENANCE = ("site", "dump", "file", "line_no")
@@ -145,26 +146,24 @@ def read_text_dump(spark: SparkSession, path_glob: str, site: str, dump: str) ->
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``is_record`` and ``is_malformed`` to every line."""
-    record = is_record_line(F.col("value"))
-    return lines.withColumn("is_record", record).withColumn(
-        "is_malformed", record & ~is_well_formed(F.col("value"))
+    return lines.withColumn("is_record", is_record_line("value")).withColumn(
+        "is_malformed", F.col("is_record") & ~is_well_formed("value")
     )
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Malformed record lines with their provenance, every delivered copy kept."""
     keep = [c for c in lines.columns if c != "value"] + ["value"]
-    return lines.where(is_record_line(F.col("value")) & ~is_well_formed(F.col("value"))).select(*keep)
+    return lines.where(is_record_line("value") & ~is_well_formed("value")).select(*keep)
 
 
-def _typed(attrs: Column, field: Field) -> Column:
-    raw = attrs.getItem(field.attribute)
-    text = unescape(raw)
+def _typed(field: Field) -> Column:
+    text = unescape_sql(f"_attrs[{field.attribute!r}]")
     if field.kind == "int":
-        return parse_int(text).alias(field.column)
+        return F.expr(parse_int_sql(text)).alias(field.column)
     if field.kind == "ts":
-        return parse_timestamp(text).alias(field.column)
-    return text.alias(field.column)
+        return F.expr(parse_timestamp_sql(text)).alias(field.column)
+    return F.expr(text).alias(field.column)
 
 
 def parse_records(lines: DataFrame, fields: Sequence[Field], keep: Sequence[str] = PROVENANCE) -> DataFrame:
@@ -173,18 +172,23 @@ def parse_records(lines: DataFrame, fields: Sequence[Field], keep: Sequence[str]
     ``keep`` names the line columns carried along (provenance by default). Only
     the listed fields are decoded and cast, so narrow analyses stay cheap.
     """
-    value = F.col("value")
+    kept = [F.col(c) for c in keep]
+    checks = f"{record_line_sql('value')} AND {shape_sql('value')} AND {references_sql('value')}"
     # The one-element generator is an optimizer barrier: later filters on typed
     # columns cannot be pushed below it, so each line is scanned for attributes
     # once instead of once per pushed predicate.
+    empty = "CAST(array() AS ARRAY<STRING>)"
     parsed = (
-        lines.where(is_record_line(value) & has_element_shape(value) & references_valid(value))
-        .select(*[F.col(c) for c in keep], F.inline(F.array(F.struct(attribute_pairs(value).alias("_pairs")))))
-        .select(*[F.col(c) for c in keep], F.col("_pairs"), pair_names(F.col("_pairs")).alias("_names"))
-        .where(names_distinct(F.col("_names")))
-        .select(*[F.col(c) for c in keep], attribute_map_of(F.col("_pairs")).alias("_attrs"))
+        lines.where(F.expr(checks))
+        .select(*kept, F.expr(f"inline(array(struct({pairs_sql('value')} AS _pairs)))"))
+        .select(*kept, "_pairs", F.expr(names_sql("_pairs")).alias("_names"))
+        .where(F.expr(distinct_sql("_names")))
+        .select(*kept, F.expr(
+            f"map_from_arrays(CASE WHEN {distinct_sql('_names')} THEN _names ELSE {empty} END, "
+            f"CASE WHEN {distinct_sql('_names')} THEN {values_sql('_pairs')} ELSE {empty} END)"
+        ).alias("_attrs"))
     )
-    return parsed.select(*[F.col(c) for c in keep], *[_typed(F.col("_attrs"), f) for f in fields])
+    return parsed.select(*kept, *[_typed(f) for f in fields])
 
 
 def select_fields(kind: str, columns: Sequence[str] | None) -> tuple[Field, ...]:

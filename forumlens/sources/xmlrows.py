@@ -9,6 +9,10 @@ A record line is well-formed when, without surrounding white space, it is exactl
 one XML 1.0 element: a legal name, quoted and non-repeated attributes, no raw
 ``<`` in values, only the five predefined entities or references to legal
 characters, no illegal raw characters, and either ``/>`` or a matching end tag.
+
+Expressions are composed as Spark SQL text and turned into Columns with a
+single ``expr`` call each: building the same trees call by call through the
+Python API costs several hundred gateway round trips per query.
 """
 
 from __future__ import annotations
@@ -54,126 +58,140 @@ BAD_AMPERSAND = "&(?!(?:amp|lt|gt|quot|apos|#[0-9]++|#x[0-9a-fA-F]++);)"
 
 NUMERIC_REF = "&#(x[0-9a-fA-F]++|[0-9]++);"
 
-# One attribute of the start tag. "\\G" chains each match to the end of the
+# One attribute of the start tag. "\G" chains each match to the end of the
 # previous one, so a scan never strays into attribute values or content.
-_ATTR_IN_TAG = f"(?:\\G|\\A{_WS}*+<{_NAME}){_WS}++{_NAME}{_WS}*+={_WS}*+{_QUOTED}"
+ATTR_IN_TAG = f"(?:\\G|\\A{_WS}*+<{_NAME}){_WS}++{_NAME}{_WS}*+={_WS}*+{_QUOTED}"
 
+# The five predefined entities and their characters, "&amp;" last.
+ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
 
-def is_record_line(value: Column) -> Column:
-    """True for lines that start with ``<row`` after leading spaces and tabs."""
-    return value.rlike(RECORD_LINE)
+
+def lit(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _ref_code_point(ref: Column) -> Column:
-    """Code point of the body of a numeric reference (``x41`` or ``65``), or -1 if huge."""
-    is_hex = ref.startswith("x")
-    digits = F.regexp_replace(F.when(is_hex, F.substring(ref, 2, 1 << 30)).otherwise(ref), "^0+(?=.)", "")
-    too_long = F.length(digits) > F.when(is_hex, F.lit(6)).otherwise(F.lit(7))
-    value = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
-    return F.when(too_long, F.lit(-1).cast("bigint")).otherwise(value)
+# -- SQL text builders; ``v`` is the SQL text of a string expression -------------------
 
+def record_line_sql(v: str) -> str:
+    return f"({v} RLIKE {lit(RECORD_LINE)})"
 
-def _legal_code_point(cp: Column) -> Column:
+
+def shape_sql(v: str) -> str:
+    no_nonchar = f"NOT ({v} RLIKE {lit(NON_CHARACTER)})"
     return (
-        cp.isin(0x9, 0xA, 0xD)
-        | cp.between(0x20, 0xD7FF)
-        | cp.between(0xE000, 0xFFFD)
-        | cp.between(0x10000, 0x10FFFF)
+        f"(CASE WHEN {v} RLIKE {lit(FAST_SHAPE)} THEN {no_nonchar} "
+        f"ELSE ({v} RLIKE {lit(ELEMENT_SHAPE)}) AND {no_nonchar} END)"
     )
 
 
-def references_valid(value: Column) -> Column:
-    """Every ``&`` opens a predefined entity or a reference to a legal character."""
-    refs = F.regexp_extract_all(value, F.lit(NUMERIC_REF), 1)
-    detailed = ~value.rlike(BAD_AMPERSAND) & F.forall(refs, lambda r: _legal_code_point(_ref_code_point(r)))
-    return F.when(~value.rlike(UNUSUAL_AMPERSAND), F.lit(True)).otherwise(detailed)
+def _code_point_sql(r: str) -> str:
+    """Code point of a reference body (``x41`` or ``65``), -1 when implausibly long."""
+    digits = f"regexp_replace(CASE WHEN startswith({r}, 'x') THEN substring({r}, 2) ELSE {r} END, '^0+(?=.)', '')"
+    value = f"CAST(CASE WHEN startswith({r}, 'x') THEN conv({digits}, 16, 10) ELSE {digits} END AS BIGINT)"
+    limit = f"CASE WHEN startswith({r}, 'x') THEN 6 ELSE 7 END"
+    return f"(CASE WHEN length({digits}) > {limit} THEN -1L ELSE {value} END)"
 
 
-def has_element_shape(value: Column) -> Column:
-    """The line is one element with quoted attributes and no illegal raw characters."""
-    exact = value.rlike(ELEMENT_SHAPE) & ~value.rlike(NON_CHARACTER)
-    return F.when(value.rlike(FAST_SHAPE), ~value.rlike(NON_CHARACTER)).otherwise(exact)
+def references_sql(v: str) -> str:
+    """Every ``&`` opens a predefined entity or a reference to a legal XML character."""
+    cp = _code_point_sql("r")
+    legal = (
+        f"({cp} IN (9, 10, 13) OR {cp} BETWEEN 32 AND 55295 OR {cp} BETWEEN 57344 AND 65533 "
+        f"OR {cp} BETWEEN 65536 AND 1114111)"
+    )
+    detailed = (
+        f"(NOT ({v} RLIKE {lit(BAD_AMPERSAND)}) AND "
+        f"forall(regexp_extract_all({v}, {lit(NUMERIC_REF)}, 1), r -> {legal}))"
+    )
+    return f"(CASE WHEN {v} RLIKE {lit(UNUSUAL_AMPERSAND)} THEN {detailed} ELSE true END)"
 
 
-def attribute_pairs(value: Column) -> Column:
+def pairs_sql(v: str) -> str:
     """The ``name="value"`` pieces of the start tag, in order, still escaped."""
-    return F.regexp_extract_all(value, F.lit(_ATTR_IN_TAG), 0)
+    return f"regexp_extract_all({v}, {lit(ATTR_IN_TAG)}, 0)"
 
 
-def pair_names(pairs: Column) -> Column:
-    """Attribute names of :func:`attribute_pairs`."""
-    return F.transform(pairs, lambda p: F.regexp_extract(p, f"([^ \\t\\r\\n<=]+){_WS}*+=", 1))
+_PAIR_NAME = "([^ \\t\\r\\n<=]+)" + _WS + "*+="
 
 
-def pair_values(pairs: Column) -> Column:
-    """Escaped attribute values of :func:`attribute_pairs`, without quotes."""
+def names_sql(pairs: str) -> str:
+    return f"transform({pairs}, p -> regexp_extract(p, {lit(_PAIR_NAME)}, 1))"
 
-    def value_of(p: Column) -> Column:
-        quoted = F.ltrim(F.substring(p, F.instr(p, "=") + 1, 1 << 30), F.lit(" \t\r\n"))
-        return F.substring(quoted, 2, F.length(quoted) - 2)
 
-    return F.transform(pairs, value_of)
+def values_sql(pairs: str) -> str:
+    quoted = "trim(LEADING (' ' || char(9) || char(13) || char(10)) FROM substring(p, instr(p, '=') + 1))"
+    return f"transform({pairs}, p -> substring({quoted}, 2, length({quoted}) - 2))"
 
 
-def names_distinct(names: Column) -> Column:
-    return F.size(F.array_distinct(names)) == F.size(names)
+def distinct_sql(names: str) -> str:
+    return f"(size(array_distinct({names})) = size({names}))"
 
 
-def attribute_names(value: Column) -> Column:
-    """Attribute names of the start tag, in order, repeats kept."""
-    return pair_names(attribute_pairs(value))
+def well_formed_sql(v: str) -> str:
+    return f"(CASE WHEN {shape_sql(v)} THEN {references_sql(v)} AND {distinct_sql(names_sql(pairs_sql(v)))} ELSE false END)"
 
 
-def is_well_formed(value: Column) -> Column:
-    """True when the line is exactly one well-formed XML element."""
-    return F.when(~has_element_shape(value), F.lit(False)).otherwise(
-        references_valid(value) & names_distinct(attribute_names(value))
+def attribute_map_sql(pairs: str) -> str:
+    """Map from name to still-escaped value; empty when a name repeats, so it never fails."""
+    names = names_sql(pairs)
+    ok = distinct_sql(names)
+    empty = "CAST(array() AS ARRAY<STRING>)"
+    return (
+        f"map_from_arrays(CASE WHEN {ok} THEN {names} ELSE {empty} END, "
+        f"CASE WHEN {ok} THEN {values_sql(pairs)} ELSE {empty} END)"
     )
 
 
-def attribute_map_of(pairs: Column) -> Column:
-    """Map from attribute name to its still-escaped value.
+def unescape_sql(raw: str) -> str:
+    """Decode entities and character references of a well-formed value.
 
-    A line with a repeated name gets an empty map, which keeps the expression
-    safe wherever the optimizer places it.
+    Line breaks take a fast path; other numeric references are decoded
+    generically; ``&amp;`` is replaced last so it never forms a new entity.
+    ``raw`` should be cheap (a map lookup): it is referenced twice.
     """
-    names = pair_names(pairs)
-    empty = F.array().cast("array<string>")
-    ok = names_distinct(names)
-    return F.map_from_arrays(F.when(ok, names).otherwise(empty), F.when(ok, pair_values(pairs)).otherwise(empty))
+    s = f"replace(replace(replace({raw}, '&#xA;', char(10)), '&#xD;', char(13)), '&#x9;', char(9))"
+    ref = "regexp_extract(p, '^(x[0-9a-fA-F]+|[0-9]+);', 1)"
+    hex_digits = f"regexp_replace(CASE WHEN startswith({ref}, 'x') THEN substring({ref}, 2) ELSE conv({ref}, 10, 16) END, '^0+(?=.)', '')"
+    piece = f"concat(decode(unhex(lpad({hex_digits}, 8, '0')), 'UTF-32'), substring(p, length({ref}) + 2))"
+    s = f"array_join(transform(split({s}, '&#'), (p, i) -> CASE WHEN i = 0 THEN p ELSE {piece} END), '')"
+    for entity, char in ENTITIES:
+        s = f"replace({s}, {lit(entity)}, {lit(char)})"
+    return f"(CASE WHEN instr({raw}, '&') = 0 THEN {raw} ELSE {s} END)"
 
 
-def attribute_map(value: Column) -> Column:
-    """Map from attribute name to its still-escaped value, for one line."""
-    return attribute_map_of(attribute_pairs(value))
+# -- Column wrappers; ``col`` names a string column ---------------------------------------
 
+def is_record_line(col: str = "value") -> Column:
+    """True for lines that start with ``<row`` after leading spaces and tabs."""
+    return F.expr(record_line_sql(col))
 
-def _decode_piece(piece: Column) -> Column:
-    """``x41;rest`` or ``65;rest`` (the text after ``&#``) to the character and the rest."""
-    ref = F.regexp_extract(piece, "^(x[0-9a-fA-F]+|[0-9]+);", 1)
-    hex_digits = F.when(ref.startswith("x"), F.substring(ref, 2, 1 << 30)).otherwise(F.conv(ref, 10, 16))
-    hex_digits = F.regexp_replace(hex_digits, "^0+(?=.)", "")
-    char = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
-    return F.concat(char, F.substring(piece, F.length(ref) + 2, 1 << 30))
 
+def has_element_shape(col: str = "value") -> Column:
+    return F.expr(shape_sql(col))
 
-def _decode_numeric_refs(s: Column) -> Column:
-    pieces = F.split(s, "&#")
-    return F.array_join(F.transform(pieces, lambda p, i: F.when(i == 0, p).otherwise(_decode_piece(p))), "")
 
+def references_valid(col: str = "value") -> Column:
+    return F.expr(references_sql(col))
 
-def unescape(raw: Column) -> Column:
-    """Decode XML entities and character references of a well-formed value.
 
-    Line breaks are the common references and take a fast path; other numeric
-    references are decoded generically. ``&amp;`` is replaced last, so that an
-    escaped ampersand never forms a new entity. ``raw`` should be a cheap
-    column (a map lookup): it is referenced twice.
-    """
-    s = F.replace(raw, F.lit("&#xA;"), F.lit("\n"))
-    s = F.replace(s, F.lit("&#xD;"), F.lit("\r"))
-    s = F.replace(s, F.lit("&#x9;"), F.lit("\t"))
-    s = _decode_numeric_refs(s)
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        s = F.replace(s, F.lit(entity), F.lit(char))
-    return F.when(F.instr(raw, "&") == 0, raw).otherwise(s)
+def is_well_formed(col: str = "value") -> Column:
+    """True when the line is exactly one well-formed XML element."""
+    return F.expr(well_formed_sql(col))
+
+
+def attribute_pairs(col: str = "value") -> Column:
+    return F.expr(pairs_sql(col))
+
+
+def attribute_names(col: str = "value") -> Column:
+    return F.expr(names_sql(pairs_sql(col)))
+
+
+def attribute_map(col: str = "value") -> Column:
+    """Map from attribute name to its still-escaped value, for one line."""
+    return F.expr(attribute_map_sql(pairs_sql(col)))
+
+
+def unescape(col: str) -> Column:
+    return F.expr(unescape_sql(col))
