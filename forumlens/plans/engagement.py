@@ -264,3 +264,91 @@ def unanswered_share_monthly_job(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("_answered").isNull()).alias("unanswered"),
     )
     return grouped.withColumn("share", F.col("unanswered") / F.col("questions"))
+
+
+# -- SQL statements of the same results over typed tables, used to test the jobs ----------
+
+SCORE_BY_FAVORITES_SQL = """
+SELECT favorite_count, avg(score) AS avg_score, count(*) AS n_posts
+FROM posts WHERE site = 'stats' AND favorite_count IS NOT NULL AND score IS NOT NULL
+GROUP BY favorite_count ORDER BY favorite_count LIMIT 50
+"""
+
+ANSWER_FRACTIONS_SQL = """
+SELECT owner_user_id AS user_id, count_if(post_type_id = 2) AS answers, count_if(post_type_id = 1) AS questions,
+       count_if(post_type_id = 2) / count(*) AS fraction
+FROM posts WHERE owner_user_id IS NOT NULL AND post_type_id IN (1, 2) GROUP BY owner_user_id
+"""
+
+OVERALL_ANSWER_FRACTION_SQL = """
+WITH c AS (
+  SELECT owner_user_id AS user_id, count_if(post_type_id = 2) AS a, count_if(post_type_id = 1) AS q
+  FROM posts WHERE owner_user_id IS NOT NULL AND post_type_id IN (1, 2) GROUP BY owner_user_id)
+SELECT u.site, avg(a / (a + q)) AS mean_fraction, sum(a) / sum(a + q) AS pooled_fraction, count(*) AS n_users
+FROM users u JOIN c ON c.user_id = u.id GROUP BY u.site
+"""
+
+ANSWER_SHARE_SQL = """
+WITH c AS (
+  SELECT owner_user_id AS user_id, count_if(post_type_id = 2) AS a, count_if(post_type_id = 1) AS q
+  FROM posts WHERE site = 'stats' AND owner_user_id IS NOT NULL AND post_type_id IN (1, 2) GROUP BY owner_user_id),
+top AS (
+  SELECT id, row_number() OVER (ORDER BY reputation DESC, id) AS rk
+  FROM users WHERE site = 'stats' AND reputation IS NOT NULL ORDER BY reputation DESC, id LIMIT 99)
+SELECT user_id, fraction, is_overall FROM (
+  SELECT top.id AS user_id, c.a / (c.a + c.q) AS fraction, false AS is_overall, rk
+  FROM top LEFT JOIN c ON c.user_id = top.id
+  UNION ALL
+  SELECT -1, avg(c.a / (c.a + c.q)), true, 100 FROM users u JOIN c ON c.user_id = u.id WHERE u.site = 'stats')
+ORDER BY rk
+"""
+
+TOP_USERS_BY_REPUTATION_SQL = """
+SELECT * FROM (
+  SELECT site, CAST(row_number() OVER (PARTITION BY site ORDER BY reputation DESC, id) AS INTEGER) AS rank,
+         id AS user_id, reputation, display_name
+  FROM users WHERE reputation IS NOT NULL) WHERE rank <= 100
+"""
+
+FIRST_QUESTION_TIMES_SQL = """
+SELECT owner_user_id, min(creation_date) AS first_question_at, count(*) AS n_questions
+FROM posts WHERE post_type_id = 1 AND owner_user_id IS NOT NULL AND creation_date IS NOT NULL GROUP BY owner_user_id
+"""
+
+FIRST_QUESTION_ROWS_SQL = """
+SELECT id AS post_id, owner_user_id, creation_date, score, view_count, answer_count, favorite_count FROM (
+  SELECT *, min(creation_date) OVER (PARTITION BY owner_user_id) AS first_at FROM posts
+  WHERE post_type_id = 1 AND owner_user_id IS NOT NULL AND creation_date IS NOT NULL) WHERE creation_date = first_at
+"""
+
+DAYS_TO_FIRST_QUESTION_SQL = """
+WITH f AS (
+  SELECT owner_user_id, min(creation_date) AS first_at FROM posts
+  WHERE site = 'stats' AND post_type_id = 1 AND owner_user_id IS NOT NULL AND creation_date IS NOT NULL
+  GROUP BY owner_user_id)
+SELECT u.id AS user_id, u.reputation,
+       CAST(floor((floor(epoch(f.first_at)) - floor(epoch(u.creation_date))) / 86400) AS BIGINT) AS days
+FROM users u JOIN f ON f.owner_user_id = u.id
+WHERE u.site = 'stats' AND u.reputation IS NOT NULL AND u.creation_date IS NOT NULL
+ORDER BY u.reputation DESC, u.id LIMIT 100
+"""
+
+FIRST_ANSWER_DELAY_SQL = """
+WITH a AS (
+  SELECT parent_id, id, creation_date,
+         row_number() OVER (PARTITION BY parent_id ORDER BY creation_date, id) AS rn
+  FROM posts WHERE post_type_id = 2 AND parent_id IS NOT NULL AND creation_date IS NOT NULL)
+SELECT q.id AS question_id, q.site, a.id AS first_answer_id,
+       CAST(floor(epoch(a.creation_date)) - floor(epoch(q.creation_date)) AS BIGINT) AS seconds
+FROM posts q JOIN a ON a.parent_id = q.id AND a.rn = 1
+WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL
+"""
+
+UNANSWERED_SHARE_MONTHLY_SQL = """
+WITH answered AS (
+  SELECT DISTINCT parent_id FROM posts WHERE post_type_id = 2 AND parent_id IS NOT NULL AND creation_date IS NOT NULL)
+SELECT q.site, strftime(q.creation_date, '%Y-%m') AS month, count(*) AS questions,
+       count_if(answered.parent_id IS NULL) AS unanswered, count_if(answered.parent_id IS NULL) / count(*) AS share
+FROM posts q LEFT JOIN answered ON answered.parent_id = q.id
+WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL GROUP BY 1, 2
+"""
