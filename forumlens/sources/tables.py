@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.columns import parse_int_sql, parse_timestamp_sql, tag_list
 from forumlens.sources.xmlrows import (
     distinct_sql,
-    is_record_line,
-    is_well_formed,
+    well_formed_sql,
     names_sql,
     pairs_sql,
     record_line_sql,
@@ -115,14 +114,23 @@ SCHEMAS = {
 }
 
 
-def read_lines(spark: SparkSession, root: str, kind: str, sites: Sequence[str] | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, kind: str, sites: Sequence[str] | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Line table of one kind of record under ``root`` (``{root}/{table}.parquet``).
 
-    A site filter is applied on the scan, so Parquet skips other sites' row groups.
+    A site filter is applied on the scan, so Parquet skips other sites' row
+    groups. Parsing is CPU-heavy, so when the scan yields fewer splits than
+    ``min_partitions`` (the default parallelism when not given), as with one
+    small file, lines are hash-spread over that many partitions first. Large
+    inputs already have many splits and are never shuffled here.
     """
     lines = spark.read.parquet(f"{root.rstrip('/')}/{LINE_TABLES[kind]}.parquet")
     if sites is not None:
         lines = lines.where(F.col("site").isin(list(sites)))
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < wanted:
+        keys = [c for c in ("site", "dump", "split", "file", "line_no") if c in lines.columns]
+        lines = lines.repartition(wanted, *keys)
     return lines
 
 
@@ -145,16 +153,19 @@ def read_text_dump(spark: SparkSession, path_glob: str, site: str, dump: str) ->
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``is_record`` and ``is_malformed`` to every line."""
-    return lines.withColumn("is_record", is_record_line("value")).withColumn(
-        "is_malformed", F.col("is_record") & ~is_well_formed("value")
-    )
+    """Adds ``is_record`` and ``is_malformed`` to every line.
+
+    The flags come out of a one-element generator, so filters on them are not
+    pushed below it (for instance under a repartition that spreads the parse).
+    """
+    flags = f"struct({record_line_sql('value')} AS is_record, {record_line_sql('value')} AND NOT {well_formed_sql('value')} AS is_malformed)"
+    return lines.select("*", F.expr(f"inline(array({flags}))"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Malformed record lines with their provenance, every delivered copy kept."""
     keep = [c for c in lines.columns if c != "value"] + ["value"]
-    return lines.where(is_record_line("value") & ~is_well_formed("value")).select(*keep)
+    return classify_lines(lines).where(F.col("is_malformed")).select(*keep)
 
 
 def _typed(field: Field) -> Column:
@@ -173,20 +184,23 @@ def parse_records(lines: DataFrame, fields: Sequence[Field], keep: Sequence[str]
     the listed fields are decoded and cast, so narrow analyses stay cheap.
     """
     kept = [F.col(c) for c in keep]
-    checks = f"{record_line_sql('value')} AND {shape_sql('value')} AND {references_sql('value')}"
-    # The one-element generator is an optimizer barrier: later filters on typed
-    # columns cannot be pushed below it, so each line is scanned for attributes
-    # once instead of once per pushed predicate.
+    checks = f"{shape_sql('value')} AND {references_sql('value')}"
+    # One-element generators are optimizer barriers: the attribute scan and the
+    # map are each built once per line, and later filters on typed columns stop
+    # above them instead of being pushed down with the whole map inlined.
     empty = "CAST(array() AS ARRAY<STRING>)"
+    ok = distinct_sql(names_sql("_pairs"))
+    attrs = (
+        f"map_from_arrays(CASE WHEN {ok} THEN {names_sql('_pairs')} ELSE {empty} END, "
+        f"CASE WHEN {ok} THEN {values_sql('_pairs')} ELSE {empty} END)"
+    )
     parsed = (
-        lines.where(F.expr(checks))
+        lines.where(F.expr(record_line_sql("value")))
+        .select(*kept, "value", F.expr(f"inline(array(struct({checks} AS _valid)))"))
+        .where(F.col("_valid"))
         .select(*kept, F.expr(f"inline(array(struct({pairs_sql('value')} AS _pairs)))"))
-        .select(*kept, "_pairs", F.expr(names_sql("_pairs")).alias("_names"))
-        .where(F.expr(distinct_sql("_names")))
-        .select(*kept, F.expr(
-            f"map_from_arrays(CASE WHEN {distinct_sql('_names')} THEN _names ELSE {empty} END, "
-            f"CASE WHEN {distinct_sql('_names')} THEN {values_sql('_pairs')} ELSE {empty} END)"
-        ).alias("_attrs"))
+        .select(*kept, F.expr(f"inline(array(struct({attrs} AS _attrs, {ok} AS _ok)))"))
+        .where(F.col("_ok"))
     )
     return parsed.select(*kept, *[_typed(f) for f in fields])
 
