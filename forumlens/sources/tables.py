@@ -265,3 +265,67 @@ def tagged_records(lines: DataFrame, columns: Sequence[str] | None = None) -> Da
     if "tags" in out.columns:
         out = out.withColumn("tag_list", tag_list(F.col("tags")))
     return out
+
+
+# -- DuckDB statements building typed tables from the line tables, used to test the jobs ----
+#
+# They state the same rules with DuckDB's RE2 expressions. RE2 has no
+# back-references, so an explicit end tag is only checked to be a well-formed
+# name; decoding covers the predefined entities and line-break references.
+
+def _duck_attr(name: str) -> str:
+    return f"CASE WHEN regexp_matches(value, '\\s{name}\\s*=\\s*\"') THEN regexp_extract(value, '\\s{name}\\s*=\\s*\"([^\"]*)\"', 1) END"
+
+
+def _duck_int(name: str) -> str:
+    raw = _duck_attr(name)
+    return f"CASE WHEN regexp_matches({raw}, '^[+-]?[0-9]+$') THEN TRY_CAST({raw} AS BIGINT) END"
+
+
+def _duck_ts(name: str) -> str:
+    raw = _duck_attr(name)
+    return f"CASE WHEN regexp_matches({raw}, '^[0-9]') THEN TRY_CAST({raw} AS TIMESTAMP) END"
+
+
+def _duck_str(name: str) -> str:
+    s = _duck_attr(name)
+    for a, b in (("&#xA;", "chr(10)"), ("&#xD;", "chr(13)"), ("&#x9;", "chr(9)"), ("&lt;", "'<'"), ("&gt;", "'>'"),
+                 ("&quot;", "'\"'"), ("&apos;", "''''"), ("&amp;", "'&'")):
+        s = f"replace({s}, '{a}', {b})"
+    return s
+
+
+DUCKDB_WELL_FORMED = (
+    "regexp_matches(value, '^[ \\t]*<row') "
+    "AND regexp_matches(value, '^\\s*<[A-Za-z_:][-\\w:.]*(\\s+[A-Za-z_:][-\\w:.]*\\s*=\\s*(\"[^\"<\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]*\"|''[^''<\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]*''))*\\s*(/>|>[^<]*</[A-Za-z_:][-\\w:.]*\\s*>)\\s*$') "
+    "AND NOT contains(regexp_replace(value, '&(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);', '', 'g'), '&') "
+    "AND NOT regexp_matches(value, '&#(x0*([0-8bBcCeEfF]|1[0-9a-fA-F])|0*([0-8]|1[124-9]|2[0-9]|3[01]));') "
+    "AND len(list_distinct(regexp_extract_all(value, '\\s([A-Za-z_:][-\\w:.]*)\\s*=\\s*[\"'']', 1))) "
+    "= len(regexp_extract_all(value, '\\s([A-Za-z_:][-\\w:.]*)\\s*=\\s*[\"'']', 1))"
+)
+
+
+def duckdb_current_sql(kind: str, columns: Sequence[str]) -> str:
+    """DuckDB statement of the current records of ``kind`` from its line table."""
+    fields = [f for f in SCHEMAS[kind] if f.column in set(columns) | {"id"}]
+    typed = {"int": _duck_int, "ts": _duck_ts, "str": _duck_str}
+    cols = ", ".join(f"{typed[f.kind](f.attribute)} AS {f.column}" for f in fields)
+    names = ", ".join(f.column for f in fields)
+    return (
+        f"SELECT {names}, site, dump FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY id ORDER BY dump DESC, file DESC, line_no DESC) AS _rn FROM ("
+        f"SELECT {cols}, site, dump, file, line_no FROM {LINE_TABLES[kind]} WHERE {DUCKDB_WELL_FORMED}) WHERE id IS NOT NULL"
+        f") WHERE _rn = 1"
+    )
+
+
+DUCKDB_POSTS_SQL = (
+    "SELECT *, CASE WHEN tags IS NOT NULL THEN list_filter(regexp_split_to_array(tags, '[<>]'), lambda x: x <> '') END AS tag_list "
+    "FROM (" + duckdb_current_sql("posts", [f.column for f in POSTS]) + ")"
+)
+DUCKDB_USERS_SQL = duckdb_current_sql("users", ["reputation", "creation_date", "display_name"])
+
+DUCKDB_MALFORMED_ROW_COUNT_SQL = (
+    "SELECT count(*) AS n_rejected FROM post_rows WHERE site = 'stats' AND regexp_matches(value, '^[ \\t]*<row') "
+    f"AND NOT ({DUCKDB_WELL_FORMED})"
+)
