@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import elapsed_seconds, month_of, whole_days
+from forumlens.operators.ranking import positions_within
 from forumlens.plans.dump import Dump
 
 STATS = ("stats",)
@@ -177,16 +178,15 @@ def days_to_first_question_job(spark: SparkSession, root: str) -> DataFrame:
 def reputation_band_answer_share_job(spark: SparkSession, root: str, bands: int = 10) -> DataFrame:
     """Answer share per reputation decile of each site's users.
 
-    Positions come from ``row_number`` per site; the band of position p among n
-    users is ``floor(bands * (p - 1) / n) + 1``.
+    Positions are exact ranks within each site, computed without gathering a
+    site in one task; the band of position p among n users is
+    ``floor(bands * (p - 1) / n) + 1``.
     """
     dump = Dump(spark, root)
     users = dump.users(["reputation"]).where(F.col("reputation").isNotNull())
     counts = answer_counts(dump.posts(["owner_user_id", "post_type_id"]))
-    w = Window.partitionBy("site").orderBy("reputation", "id")
-    sized = users.join(users.groupBy("site").agg(F.count(F.lit(1)).alias("_n")), "site")
-    placed = sized.withColumn("_pos", F.row_number().over(w)).withColumn(
-        "band", (F.floor(F.lit(bands) * (F.col("_pos") - 1) / F.col("_n")) + 1).cast("int")
+    placed = positions_within(users, ["site"], ["reputation", "id"]).withColumn(
+        "band", (F.floor(F.lit(bands) * (F.col("position") - 1) / F.col("group_size")) + 1).cast("int")
     )
     with_counts = placed.join(counts, placed["id"] == counts["user_id"], "left")
     answers = F.coalesce(F.col("answers"), F.lit(0))
@@ -352,3 +352,20 @@ SELECT q.site, strftime(q.creation_date, '%Y-%m') AS month, count(*) AS question
 FROM posts q LEFT JOIN answered ON answered.parent_id = q.id
 WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL GROUP BY 1, 2
 """
+
+REPUTATION_BAND_ANSWER_SHARE_SQL = """
+WITH c AS (
+  SELECT owner_user_id AS user_id, count_if(post_type_id = 2) AS a, count_if(post_type_id = 1) AS q
+  FROM posts WHERE owner_user_id IS NOT NULL AND post_type_id IN (1, 2) GROUP BY owner_user_id),
+u AS (
+  SELECT id, site, reputation,
+         CAST(floor(10 * (row_number() OVER (PARTITION BY site ORDER BY reputation, id) - 1)
+                    / count(*) OVER (PARTITION BY site)) + 1 AS INTEGER) AS band
+  FROM users WHERE reputation IS NOT NULL)
+SELECT u.site, u.band, count(*) AS users, min(reputation) AS min_reputation, max(reputation) AS max_reputation,
+       sum(coalesce(a, 0)) AS answers, sum(coalesce(q, 0)) AS questions,
+       CASE WHEN sum(coalesce(a, 0) + coalesce(q, 0)) > 0 THEN sum(coalesce(a, 0)) / sum(coalesce(a, 0) + coalesce(q, 0)) END
+         AS pooled_fraction,
+       avg(a / (a + q)) AS mean_fraction
+FROM u LEFT JOIN c ON c.user_id = u.id GROUP BY 1, 2
+"""
