@@ -93,10 +93,27 @@ def prepare(tagged: DataFrame) -> Prepared:
     )
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def _sized(df: DataFrame) -> DataFrame:
+    """Persists ``df`` with about ROWS_PER_PARTITION rows per partition, never more partitions than it has.
+
+    Iterative fitting runs one job per pass; many near-empty partitions make
+    each pass pay for tasks that do nothing, while large inputs keep theirs.
+    """
+    df = df.persist()
+    rows = df.count()
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    if wanted < df.rdd.getNumPartitions():
+        df = df.coalesce(wanted).persist()
+    return df
+
+
 def _prepared(spark: SparkSession, root: str) -> Prepared:
     """Prepared questions, persisted: every fitting pass and fold reads them again."""
     prep = prepare(Dump(spark, root).tagged(["post_type_id", "body", "tags"]))
-    return Prepared(train=prep.train.persist(), test=prep.test.persist(), top=prep.top)
+    return Prepared(train=_sized(prep.train), test=_sized(prep.test), top=prep.top)
 
 
 def top_tag_labels_job(spark: SparkSession, root: str) -> DataFrame:
@@ -247,12 +264,13 @@ def fold_of(id_col) -> F.Column:
     return F.pmod(F.xxhash64(id_col), F.lit(FOLDS)).cast("int")
 
 
-def tune_logistic(train: DataFrame, parallelism: int = 4):
+def tune_logistic(train: DataFrame, parallelism: int | None = None):
     """Cross-validates the logistic pipeline over the 2 x 2 grid; returns the fitted validator model."""
     hashing, lr = HashingTF(inputCol="tokens", outputCol="features"), LogisticRegression(maxIter=10, threshold=THRESHOLD)
     pipeline = Pipeline(stages=[Tokenizer(inputCol="clean_body", outputCol="tokens"), hashing, lr])
     grid = ParamGridBuilder().addGrid(hashing.numFeatures, list(GRID_FEATURES)).addGrid(lr.regParam, list(GRID_REG)).build()
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
+    parallelism = parallelism or min(len(grid) * FOLDS, train.sparkSession.sparkContext.defaultParallelism)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=FOLDS,
                         foldCol="fold", parallelism=parallelism)
     data = _as_double_label(train).withColumn("fold", fold_of(F.col("id")))
