@@ -195,3 +195,29 @@ def attribute_map(col: str = "value") -> Column:
 
 def unescape(col: str) -> Column:
     return F.expr(unescape_sql(col))
+
+
+# Patterns naming the rule a malformed record line breaks.
+CONTROL_CHAR = "[\\x{0}-\\x{8}\\x{B}\\x{C}\\x{E}-\\x{1F}]"
+UNQUOTED_VALUE = "<[^>]*=[ \\t\\r\\n]*+[^\"' \\t\\r\\n]"
+BARE_AMPERSAND = "&(?![^;\\s&]*;)"
+RAW_ANGLE_BRACKET = "=[ \\t\\r\\n]*+(?:\"[^\"]*<|'[^']*<)"
+UNCLOSED_ELEMENT = "(?<!/)>[ \\t\\r\\n]*+\\z"
+TRAILING_TEXT = "/>[ \\t\\r\\n]*+\\S"
+
+
+def malformed_reason_sql(v: str) -> str:
+    """SQL: the first rule a malformed record line breaks, in this order, else ``truncated_or_other``."""
+    reasons = [
+        ("illegal_character", f"{v} RLIKE {lit(NON_CHARACTER)} OR {v} RLIKE {lit(CONTROL_CHAR)}"),
+        ("unquoted_value", f"{v} RLIKE {lit(UNQUOTED_VALUE)}"),
+        ("bare_ampersand", f"{v} RLIKE {lit(BARE_AMPERSAND)}"),
+        ("undefined_entity", f"{v} RLIKE {lit(BAD_AMPERSAND)}"),
+        ("illegal_reference", f"NOT {references_sql(v)}"),
+        ("raw_angle_bracket", f"{v} RLIKE {lit(RAW_ANGLE_BRACKET)}"),
+        ("repeated_attribute", f"NOT {distinct_sql(names_sql(pairs_sql(v)))}"),
+        ("trailing_text", f"{v} RLIKE {lit(TRAILING_TEXT)}"),
+        ("unclosed_element", f"{v} RLIKE {lit(UNCLOSED_ELEMENT)}"),
+    ]
+    cases = " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in reasons)
+    return f"(CASE {cases} ELSE 'truncated_or_other' END)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forumlens.sources import tables as T
 from forumlens.sources.xmlrows import is_record_line, is_well_formed
 
-# Hand-made lines: each with whether it is a record line and whether it is malformed.
+# Lines made up for the test: each with whether it is a record line and whether it is malformed.
 LINES = [
     ('<?xml version="1.0"?>', False, False),
     ("<posts>", False, False),
@@ -152,3 +152,26 @@ def test_optimizer_never_builds_the_map_for_bad_lines(spark):
     )
     current = T.current_records(lines, "posts", ["score"]).where(F.col("id") > 0).collect()
     assert [r.id for r in current] == [9]
+
+
+def test_quarantine_reasons(spark, small_root):
+    from forumlens.plans.ingest import quarantine_reasons_job, reject_counts_by_file_job
+    from forumlens.sources.xmlrows import malformed_reason_sql
+
+    expected = {
+        '<row Id="3" Body="cut': "truncated_or_other",
+        '<row Id="4" Body="x">': "unclosed_element",
+        '<row Id="5" Body="a & b" />': "bare_ampersand",
+        '<row Id="6" Body="&nbsp;" />': "undefined_entity",
+        '<row Id="7" Id="8" />': "repeated_attribute",
+        '<row Id="12" Body="a<b" />': "raw_angle_bracket",
+        '<row Id="13" Body="&#x1;" />': "illegal_reference",
+        "<row Id=15 />": "unquoted_value",
+        '<row Id="9" /> junk': "trailing_text",
+    }
+    df = spark.createDataFrame([(v,) for v in expected], "value string")
+    got = {r.value: r.reason for r in df.select("value", F.expr(malformed_reason_sql("value")).alias("reason")).collect()}
+    assert got == expected
+    reasons = quarantine_reasons_job(spark, small_root).groupBy("source", "site").sum("n_lines")
+    files = reject_counts_by_file_job(spark, small_root).groupBy("source", "site").sum("n_malformed")
+    assert sorted(map(tuple, reasons.collect())) == sorted(tuple(r) for r in files.collect() if r[2] > 0)
