@@ -48,9 +48,19 @@ def seconds_since_epoch(ts: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND))) / F.lit(_MICROS_PER_SECOND)).cast("bigint")
 
 
-def whole_days(seconds: Column) -> Column:
-    """Whole 24-hour periods in a number of seconds, rounded down (-0.5 days gives -1)."""
-    return F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("bigint")
+def whole_days(seconds: Column, rounding: str = "floor") -> Column:
+    """Whole 24-hour periods in a number of seconds.
+
+    ``floor`` rounds down (2.7 days gives 2, -0.5 gives -1). ``round2`` first
+    rounds the day count to two decimals, then truncates toward zero, so 2.995
+    days gives 3 and -0.5 gives 0.
+    """
+    days = seconds / F.lit(SECONDS_PER_DAY)
+    if rounding == "floor":
+        return F.floor(days).cast("bigint")
+    if rounding == "round2":
+        return F.round(days, 2).cast("bigint")
+    raise ValueError(f"unknown rounding {rounding!r}")
 
 
 def month_of(ts: Column) -> Column:

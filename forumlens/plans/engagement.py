@@ -134,15 +134,24 @@ def first_question_times_job(spark: SparkSession, root: str) -> DataFrame:
     return first_question_times(Dump(spark, root).questions(["owner_user_id", "creation_date"]))
 
 
-def first_questions(questions: DataFrame) -> DataFrame:
-    """Questions whose time equals their owner's earliest; tied questions all stay.
+def first_questions(questions: DataFrame, ties: str = "all") -> DataFrame:
+    """Questions whose time equals their owner's earliest.
 
-    ``rank() = 1`` lets Spark drop later questions map-side before the shuffle.
+    With ``ties="all"`` tied questions all stay; ``ties="one"`` keeps the one
+    with the smallest Id. ``rank() = 1`` and ``row_number() = 1`` both let Spark
+    drop later questions map-side before the shuffle.
     """
-    w = Window.partitionBy("owner_user_id").orderBy("creation_date")
+    if ties == "all":
+        w = Window.partitionBy("owner_user_id").orderBy("creation_date")
+        ranking = F.rank().over(w)
+    elif ties == "one":
+        w = Window.partitionBy("owner_user_id").orderBy("creation_date", "id")
+        ranking = F.row_number().over(w)
+    else:
+        raise ValueError(f"unknown ties {ties!r}")
     return (
         questions.where(F.col("owner_user_id").isNotNull() & F.col("creation_date").isNotNull())
-        .withColumn("_rank", F.rank().over(w))
+        .withColumn("_rank", ranking)
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )
@@ -154,12 +163,12 @@ def first_question_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return firsts.select(F.col("id").alias("post_id"), *cols)
 
 
-def days_to_first_question(posts: DataFrame, users: DataFrame, n: int = 100) -> DataFrame:
+def days_to_first_question(posts: DataFrame, users: DataFrame, n: int = 100, rounding: str = "floor") -> DataFrame:
     """Whole days from account creation to first question, for the top-``n`` users who asked."""
     firsts = first_question_times(posts.where(F.col("post_type_id") == 1))
     accounts = users.where(F.col("reputation").isNotNull() & F.col("creation_date").isNotNull())
     joined = accounts.join(firsts, accounts["id"] == firsts["owner_user_id"])
-    days = whole_days(elapsed_seconds(F.col("creation_date"), F.col("first_question_at")))
+    days = whole_days(elapsed_seconds(F.col("creation_date"), F.col("first_question_at")), rounding)
     return (
         joined.select(F.col("id").alias("user_id"), "reputation", days.alias("days"))
         .orderBy(F.desc("reputation"), "user_id")
