@@ -275,6 +275,43 @@ def unanswered_share_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return grouped.withColumn("share", F.col("unanswered") / F.col("questions"))
 
 
+def first_comment_delay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from each post to its first comment (ties by smaller comment Id).
+
+    Comments are reduced to one per post with a partial group limit before they
+    meet the posts, so a much-discussed post never lands whole in one task.
+    """
+    dump = Dump(spark, root)
+    comments = dump.comments(["post_id", "creation_date"]).where(
+        F.col("post_id").isNotNull() & F.col("creation_date").isNotNull()
+    )
+    w = Window.partitionBy("post_id").orderBy("creation_date", "id")
+    first = comments.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
+        "post_id", F.col("id").alias("first_comment_id"), F.col("creation_date").alias("_commented")
+    )
+    posts = dump.posts(["post_type_id", "creation_date"]).where(F.col("creation_date").isNotNull()).select(
+        F.col("id").alias("post_id"), "site", "post_type_id", "creation_date"
+    )
+    return posts.join(first, "post_id").select(
+        "post_id", "site", "post_type_id", "first_comment_id",
+        elapsed_seconds(F.col("creation_date"), F.col("_commented")).alias("seconds"),
+    )
+
+
+def accepted_share_by_tag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and lower-cased tag: questions, those with an accepted current answer, and the share."""
+    posts = Dump(spark, root).posts(["post_type_id", "accepted_answer_id", "tags"])
+    answers = posts.where(F.col("post_type_id") == 2).select(F.col("id").alias("accepted_answer_id"), F.lit(True).alias("_ok"))
+    questions = posts.where((F.col("post_type_id") == 1) & F.col("tag_list").isNotNull())
+    flagged = questions.join(answers, "accepted_answer_id", "left").select(
+        "site", F.explode(F.array_distinct(F.transform("tag_list", F.lower))).alias("tag"),
+        F.col("_ok").isNotNull().alias("accepted"),
+    )
+    grouped = flagged.groupBy("site", "tag").agg(
+        F.count(F.lit(1)).alias("questions"), F.count_if("accepted").alias("accepted")
+    )
+    return grouped.withColumn("share", F.col("accepted") / F.col("questions"))
+
 # -- SQL statements of the same results over typed tables, used to test the jobs ----------
 
 SCORE_BY_FAVORITES_SQL = """
@@ -378,3 +415,21 @@ SELECT u.site, u.band, count(*) AS users, min(reputation) AS min_reputation, max
        avg(a / (a + q)) AS mean_fraction
 FROM u LEFT JOIN c ON c.user_id = u.id GROUP BY 1, 2
 """
+
+FIRST_COMMENT_DELAY_SQL = """
+WITH c AS (
+  SELECT post_id, id, creation_date, row_number() OVER (PARTITION BY post_id ORDER BY creation_date, id) AS rn
+  FROM comments WHERE post_id IS NOT NULL AND creation_date IS NOT NULL)
+SELECT p.id AS post_id, p.site, p.post_type_id, c.id AS first_comment_id,
+       CAST(floor(epoch(c.creation_date)) - floor(epoch(p.creation_date)) AS BIGINT) AS seconds
+FROM posts p JOIN c ON c.post_id = p.id AND c.rn = 1 WHERE p.creation_date IS NOT NULL
+"""
+
+ACCEPTED_SHARE_BY_TAG_SQL = """
+WITH q AS (
+  SELECT DISTINCT q.id, q.site, lower(t) AS tag, a.id IS NOT NULL AS accepted
+  FROM (SELECT id, site, accepted_answer_id, unnest(tag_list) AS t FROM posts WHERE post_type_id = 1 AND tag_list IS NOT NULL) q
+  LEFT JOIN posts a ON a.id = q.accepted_answer_id AND a.post_type_id = 2)
+SELECT site, tag, count(*) AS questions, count_if(accepted) AS accepted, count_if(accepted) / count(*) AS share
+FROM q GROUP BY 1, 2
+"""
