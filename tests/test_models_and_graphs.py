@@ -252,3 +252,18 @@ def test_versions_and_merge_report(spark, small_root):
         first = {i for i in ids if min(by_id[i]) == r.dump}
         total += len(first)
         assert (r.n_inserted, r.n_updated, r.n_total) == (len(first), len(ids) - len(first), total)
+
+
+def test_embedding_model_is_kept_for_reuse(spark, small_root, tmp_path):
+    spark.conf.set(tags.MODEL_ROOT_CONF, str(tmp_path / "models"))
+    try:
+        first = tags.similar_tags_job(spark, small_root, tag="r").collect()
+        assert (tmp_path / "models" / "tag_embeddings" / "metadata").exists()
+        again = tags.similar_tags_job(spark, small_root, tag="r").collect()
+    finally:
+        spark.conf.unset(tags.MODEL_ROOT_CONF)
+    assert first == again
+    sims = [r.similarity for r in first]
+    assert sims == sorted(sims, reverse=True) and all(-1.0 <= s <= 1.0 for s in sims)
+    vocab = {r.tag for r in tags.tag_embeddings_job(spark, small_root).collect()}
+    assert "r" not in {r.word for r in first} and {r.word for r in first} <= vocab
