@@ -8,30 +8,12 @@ small and a lost executor only recomputes from the last checkpoint.
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint folder (``spark.checkpoint.dir``).
+from forumlens.sources.shared import ensure_checkpoint_dir
 
-    When none is set, a local-mode session (one machine, as in tests) gets a
-    fresh temporary folder; on a cluster a shared folder must be configured.
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is not None:
-        return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-checkpoints-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+CHECKPOINT_EVERY = 3
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
