@@ -5,9 +5,10 @@ lexicon alike. One Aho-Corasick automaton finds all lexicon words in a text, and
 phrases in which a word is harmless cancel it. The weights found, over the length
 of the text, give the score.
 
-The lexicon is learned: a word's weight is how much likelier toxic texts hold it.
-A text counts with the least of the word's surroundings there, and each only once,
-so copies of one text, however often they are labelled, can't bring their words in.
+The lexicon is learned. It holds stems, so that it knows inflected words too, and a
+stem's weight is how much likelier toxic texts have words with it. A text counts by
+the least of the stem's surroundings there, and equal ones count once, so copies of
+one text, however often they are labelled, can't bring their own words in.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from forumlens.llm.sampling import held_out, labelled_samples
 from forumlens.sources.shared import kept
 
 #: Labelled texts of each class to fit on, about.
-FIT_TEXTS = 3000
-#: Shares of toxic texts' number in which a word must have surroundings of its own, and least weight.
+FIT_TEXTS = 1500
+#: Letters of a stem.
+STEMS = range(4, 9)
+#: Toxic texts that must have the stem in surroundings of their own, as a share and a number, and its least weight.
 LEAST_SHARE, LEAST_COUNT, LEAST_WEIGHT = 0.02, 3, 2.0
 #: Phrases in which the words are harmless.
 HARMLESS = (
@@ -58,7 +61,7 @@ def fold(text: str) -> str:
 
 @dataclass
 class Lexicon:
-    """Weights by folded word, and the line that turns a text's weight into a probability."""
+    """Weights by folded stem, and the line that turns a text's weight into a probability."""
 
     weights: dict[str, float]
     slope: float = 1.0
@@ -78,7 +81,7 @@ class Lexicon:
             found, harmless = [], []
             for last, (size, weight) in automaton.iter(text):
                 start, end = last + 1 - size, last + 1
-                if (start == 0 or not text[start - 1].isalnum()) and (end == len(text) or not text[end].isalnum()):
+                if start == 0 or not text[start - 1].isalnum():
                     (harmless if weight is None else found).append((start, end, weight))
             total = sum(w for a, b, w in found if not any(c <= a and b <= d for c, d, _ in harmless))
             # A word says less in a long text, but far from so many times less.
@@ -103,11 +106,22 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(line[0]), float(line[1])
 
 
+def choose_stems(passed: dict[str, tuple[int, float]]) -> dict[str, float]:
+    """Of stems that begin alike, the one that most texts have, made as long as nearly all of these texts allow."""
+    chosen: dict[str, float] = {}
+    for stem in sorted(passed, key=lambda stem: (len(stem), stem)):
+        if not any(stem[:size] in passed for size in range(1, len(stem))):
+            longer = [s for s in passed if s.startswith(stem) and passed[s][0] >= 0.95 * passed[stem][0]]
+            best = max(longer, key=lambda s: (len(s), s))
+            chosen[best] = passed[best][1]
+    return chosen
+
+
 def fit_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``, about ``FIT_TEXTS`` whole texts of each.
 
-    Words and their surroundings are counted by Spark; the driver gets the words that
-    pass and one number for each text. Without texts of both classes no word has a weight.
+    Stems and their surroundings are counted by Spark; the driver gets the stems that
+    pass and one number for each text. Without texts of both classes no stem has a weight.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic"))
     (chosen,) = labelled_samples(labels, "toxic", [FIT_TEXTS])
@@ -121,25 +135,28 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
                 words, least = ["", *WORD.findall(fold(text)), ""], {}
                 for before, word, after in zip(words, words[1:], words[2:]):
                     around = f"{before} {after}"
-                    if len(word) > 2 and around < least.get(word, "\U0010ffff"):
-                        least[word] = around
-                found.update((word, around, label) for word, around in least.items())
+                    for size in STEMS:
+                        if size > len(word):
+                            break
+                        if around < least.get(stem := word[:size], "\U0010ffff"):
+                            least[stem] = around
+                found.update((stem, around, label) for stem, around in least.items())
             return list(zip(*found)) or ([], [], [])
 
         return surroundings
 
-    seen = map_batches(sample.select("toxic", "text"), make, "word string, around string, toxic long")
+    seen = map_batches(sample.select("toxic", "text"), make, "stem string, around string, toxic long")
     counts = (
-        seen.groupBy("word", "around").agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean"))
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        seen.groupBy("stem", "around").agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean"))
+        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     texts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = texts.get(1, 0), texts.get(0, 0)
     if not toxic or not clean:
         return Lexicon({})
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
-    passed = counts.where(F.col("toxic") >= max(LEAST_COUNT, LEAST_SHARE * toxic)).select("word", weight.alias("weight"))
-    lexicon = Lexicon({r["word"]: r["weight"] for r in passed.where(F.col("weight") >= LEAST_WEIGHT).collect()})
+    passed = counts.where(F.col("toxic") >= max(LEAST_COUNT, LEAST_SHARE * toxic)).withColumn("weight", weight)
+    lexicon = Lexicon(choose_stems({r["stem"]: (r["toxic"], r["weight"]) for r in passed.where(F.col("weight") >= LEAST_WEIGHT).collect()}))
 
     def weigh():
         weigh = lexicon.matcher()
