@@ -5,9 +5,10 @@ computed for it, each made of a few minima. Every pair of one hash from either
 collection is the key of one hash table, so 2 x SIDE hashes serve SIDE x SIDE
 tables. Texts that meet in a table are candidates, and full sets decide.
 
-Each text is first compared with the text that leads most of its tables. Only
-where a table still holds texts of different clusters are the others compared, so
-large groups of near copies cost one comparison for each text.
+Each text is first compared with one other: the text that meets most others in the
+tables they share, which is likely what a group was copied from. Only where a table
+still holds texts of different components are those compared with each other, so a
+large group of near copies costs about one comparison for each text.
 """
 
 from __future__ import annotations
@@ -132,9 +133,12 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, similarity: int) -> Da
     first = nodes.select("node", "n", "hashes", F.posexplode(F.slice("hashes", 1, SIDE)).alias("i", "x"))
     keys = first.select("node", "n", "i", "x", F.posexplode(F.slice("hashes", SIDE + 1, SIDE)).alias("j", "y"))
     keys = keys.select(F.xxhash64("i", "j", "x", "y").alias("key"), "node", "n")
-    shared = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    # Only tables' entries that two nodes or more share are kept: few rows beside all keys.
-    shared = kept(keys.join(shared.select("key", "leader"), "key"), "shared-keys")
+    tables = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    # Only entries of tables that hold two nodes or more are kept: few rows beside all keys.
+    shared = kept(keys.join(tables, "key"), "shared-keys")
+    # The text that a group was copied from meets more others than its copies do.
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    shared = kept(shared.drop("size").join(met, "node"), "ranked-keys")
 
     def gather():
         return lambda ids, texts: (ids, [shingles(text, words).tobytes() for text in texts])
@@ -157,13 +161,14 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, similarity: int) -> Da
         both = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b")
         return kept(map_batches(both, compare, "a long, b long, same boolean").where("same").select("a", "b"), name)
 
-    met = shared.where("node > leader").groupBy("node", "leader").count()
-    led = met.groupBy("node").agg(F.max_by("leader", "count").alias("leader"))
+    leaders = shared.groupBy("key").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("leader"))
+    led = shared.join(leaders, "key").where("node <> leader").groupBy("node", "leader").count()
+    led = led.groupBy("node").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
     links = linked(led.select(F.col("node").alias("a"), F.col("leader").alias("b")), "links-to-leaders")
-    # Two steps towards the leader's leader name most clusters.
-    up = links.select(F.col("a").alias("b"), F.col("b").alias("top"))
-    tops = links.join(up, "b", "left").select(F.col("a").alias("node"), F.coalesce("top", "b").alias("top"))
-    named = shared.join(tops, "node", "left").select("key", "node", "n", F.coalesce("top", "node").alias("top"))
+    tops = connected_components(links, "a", "b")
+    named = shared.join(tops, shared["node"] == tops["vertex"], "left").select(
+        "key", "node", "n", F.coalesce("component", "node").alias("top")
+    )
     mixed = named.groupBy("key").agg(F.min("top").alias("least"), F.max("top").alias("most")).where("least < most")
     open_ = kept(named.join(mixed.select("key"), "key"), "open-keys")
     a, b = (open_.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "top"))) for side in "ab")
