@@ -8,28 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_SECOND = 1_000_000
+# As SQL text, where a backslash is written twice.
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\\z"
 SECONDS_PER_DAY = 86_400
 
 
 def parse_int_sql(text: str) -> str:
     """SQL: decimal integer text to bigint; null when absent, empty, non-decimal or out of range."""
-    return f"(CASE WHEN {text} RLIKE '^[+-]?[0-9]+$' THEN try_cast({text} AS BIGINT) END)"
+    return f"(CASE WHEN {text} RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast({text} AS BIGINT) END)"
 
 
 def parse_timestamp_sql(text: str) -> str:
     """SQL: ISO text such as ``2014-06-04T13:18:18.120`` to a zone-less UTC timestamp, or null."""
-    return f"(CASE WHEN {text} RLIKE '^[0-9]' THEN try_cast({text} AS TIMESTAMP_NTZ) END)"
-
-
-def parse_int(text: Column) -> Column:
-    """Decimal integer text to bigint; null when absent, empty, non-decimal or out of range."""
-    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))
-
-
-def parse_timestamp(text: Column) -> Column:
-    """ISO text such as ``2014-06-04T13:18:18.120`` to a zone-less UTC timestamp, or null."""
-    return F.when(text.rlike("^[0-9]"), text.try_cast("timestamp_ntz"))
+    return f"(CASE WHEN {text} RLIKE '{_ISO_TIME}' THEN try_cast({text} AS TIMESTAMP_NTZ) END)"
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:
@@ -42,10 +33,8 @@ def seconds_since_epoch(ts: Column) -> Column:
 
     Independent of the session time zone, unlike ``unix_timestamp``.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
-    # Exact integer floor division, also for instants before 1970.
-    return ((micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND))) / F.lit(_MICROS_PER_SECOND)).cast("bigint")
+    days = F.date_diff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * SECONDS_PER_DAY + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def whole_days(seconds: Column, rounding: str = "floor") -> Column:

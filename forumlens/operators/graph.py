@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.sources.shared import ensure_checkpoint_dir
+from forumlens.sources.shared import ensure_checkpoint_dir, kept
 
 CHECKPOINT_EVERY = 3
 
@@ -100,7 +100,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    ranks, cached = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")), None
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for round_no in range(1, max_rounds + 1):
         contrib = (
@@ -118,9 +118,15 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        ranks.unpersist()
-        ranks = new_ranks.drop("_old")
+        if cached is not None:
+            cached.unpersist()
+        ranks, cached = new_ranks.drop("_old"), new_ranks
         dangling = stats["dangling"]
         if stats["change"] < tol:
             break
-    return ranks.select("node", "rank")
+    else:
+        cached.unpersist()
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+    result = kept(ranks.select("node", "rank"), "ranks")
+    cached.unpersist()
+    return result

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlens.sources.shared import kept
+
 
 def positions_within(df: DataFrame, group: Sequence[str], order: Sequence[str],
                      num_partitions: int | None = None) -> DataFrame:
@@ -23,7 +25,8 @@ def positions_within(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group, *order).withColumn("_part", F.spark_partition_id())
+    # Written once: computed again, range boundaries could differ and positions with them.
+    ranged = kept(df.repartitionByRange(n, *group, *order).withColumn("_part", F.spark_partition_id()), "ranged")
     local_w = Window.partitionBy("_part", *group).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     counts = local.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_cnt"))

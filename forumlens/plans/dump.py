@@ -5,11 +5,10 @@ tables, and builds its inputs from here. Parsing is lazy: each accessor only
 decodes the attributes it is asked for, and filters such as a site restriction
 are applied to the line scan before any parsing.
 
-When the session sets ``forumlens.typedRoot`` to a folder written by
-``forumlens.plans.ingest.write_ingest``, the accessors read those typed,
-site-partitioned Parquet tables instead of parsing lines again: a large dump
-is then parsed once, and every analysis gets column pruning and partition
-pruning on typed columns.
+A caller that has written the dump's typed tables with
+``forumlens.plans.ingest.write_all`` can name their folder as ``typed_root``; the
+accessors then read those site-partitioned Parquet tables instead of parsing lines
+again, with column and partition pruning. Nothing else changes what is read.
 """
 
 from __future__ import annotations
@@ -21,17 +20,16 @@ from pyspark.sql import functions as F
 
 from forumlens.sources import tables as T
 
-TYPED_ROOT_CONF = "forumlens.typedRoot"
-
 
 class Dump:
     """The line tables under one folder, and their typed views."""
 
-    def __init__(self, spark: SparkSession, root: str, sites: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, sites: Sequence[str] | None = None,
+                 typed_root: str | None = None):
         self.spark = spark
         self.root = root
         self.sites = list(sites) if sites is not None else None
-        self.typed_root = spark.conf.get(TYPED_ROOT_CONF, None) or None
+        self.typed_root = typed_root
 
     def _typed(self, kind: str, columns: Sequence[str] | None, extra: Sequence[str] = ("site", "dump")) -> DataFrame:
         table = self.spark.read.parquet(f"{self.typed_root.rstrip('/')}/{kind}")

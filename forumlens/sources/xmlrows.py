@@ -153,7 +153,9 @@ def unescape_sql(raw: str) -> str:
     s = f"replace(replace(replace({raw}, '&#xA;', char(10)), '&#xD;', char(13)), '&#x9;', char(9))"
     ref = "regexp_extract(p, '^(x[0-9a-fA-F]+|[0-9]+);', 1)"
     hex_digits = f"regexp_replace(CASE WHEN startswith({ref}, 'x') THEN substring({ref}, 2) ELSE conv({ref}, 10, 16) END, '^0+(?=.)', '')"
-    piece = f"concat(decode(unhex(lpad({hex_digits}, 8, '0')), 'UTF-32'), substring(p, length({ref}) + 2))"
+    # An ampersand becomes an entity again, which the last replacement decodes once.
+    char = f"CASE {hex_digits} WHEN '26' THEN '&amp;' ELSE decode(unhex(lpad({hex_digits}, 8, '0')), 'UTF-32') END"
+    piece = f"concat({char}, substring(p, length({ref}) + 2))"
     s = f"array_join(transform(split({s}, '&#'), (p, i) -> CASE WHEN i = 0 THEN p ELSE {piece} END), '')"
     for entity, char in ENTITIES:
         s = f"replace({s}, {lit(entity)}, {lit(char)})"

@@ -21,3 +21,11 @@ def test_hot_group_spans_partitions(spark):
     df = spark.createDataFrame([("hot", i, i) for i in range(2000)], "g string, score long, id long")
     ranged = df.repartitionByRange(8, "g", "score", "id").select(F.spark_partition_id().alias("p")).distinct()
     assert ranged.count() > 1
+
+
+def test_every_position_once_beside_another_column(spark):
+    """A column that sorting does not use must not shift the boundaries between partitions."""
+    df = spark.range(400_000).select(F.lit("g").alias("g"), F.xxhash64("id").alias("score"), "id", F.repeat(F.lit("x"), 20).alias("note"))
+    got = positions_within(df, ["g"], ["score", "id"], num_partitions=8)
+    row = got.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(row) == (400_000, 1, 400_000)
