@@ -3,9 +3,9 @@
 Documents are dealt by hash to shards, and one task packs one shard. In it, every
 source has a queue. A window is filled by deficit round-robin: a source earns
 tokens by its share and sends documents while its balance covers them. Balances
-carry over to the next window and, from the token totals of all shards before,
-to the next shard. The shards form one unbroken stream of tokens that is cut into
-sequences, so only the very last sequence of a corpus can need padding.
+carry over to the next window and, by the sizes of all shards before, to the next
+shard. A shard is one unbroken stream of tokens that is cut into sequences, so only
+its last sequence, one of several hundred, can need padding.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumlens.llm.batches import documents, map_batches
+from forumlens.llm.batches import documents
 from forumlens.llm.token_counts import byte_characters
+from forumlens.sources.shared import kept
 
 SEQUENCE = 2048
 #: Tokens over which each source gets its share.
@@ -37,6 +38,13 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
 
 
+@lru_cache(maxsize=2)
+def _library(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Callable[[str], list[int]]:
     """Token ids under a byte-level vocabulary file of ``tokenizers``, one instance for each Python worker.
@@ -45,7 +53,6 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     of one kind go to ``tokenizers`` itself.
     """
     import tiktoken
-    import tokenizers
 
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -53,11 +60,10 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     value = {c: b for b, c in enumerate(byte_characters())}
     ranks = {bytes(map(value.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
     fast = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-    exact = tokenizers.Tokenizer.from_file(path)
 
     def encode(text: str) -> list[int]:
         if LONG_RUN.search(text):
-            return exact.encode(text, add_special_tokens=False).ids
+            return _library(path).encode(text, add_special_tokens=False).ids
         return fast.encode(text, allowed_special="all")
 
     return encode
@@ -89,7 +95,7 @@ def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, window: int
 
     Returns for each piece ``doc_id``, ``start`` (its document's ids before it),
     ``length``, ``ids`` (binary, little-endian unsigned 32-bit), ``doc_tokens``,
-    ``sequence_id`` and ``offset``. Each document ends with id 1; a null text is
+    ``sequence_id`` (2**32 apart between shards) and ``offset``. Each document ends with id 1; a null text is
     that id alone. Null sources share a queue. Repeated rows are packed each, null
     ids too; an empty table gives no pieces. A document of any length is cut
     wherever a sequence ends. Reruns agree.
@@ -103,22 +109,19 @@ def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, window: int
         text.alias("text"),
     )
 
-    def make():
-        encode = encoder(vocabulary)
-        return lambda shards, names, texts: (shards, names, [len(encode(t)) + 1 for t in texts])
-
-    counted = map_batches(rows.select("shard", "queue", "text"), make, "shard long, queue string, tokens long")
-    totals = counted.groupBy("shard", "queue").agg(F.sum("tokens").alias("tokens"))
-    earlier = lambda w: F.coalesce(F.sum("tokens").over(w.orderBy("shard").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Bytes stand for tokens between shards, so that each text is encoded only once.
+    totals = rows.groupBy("shard", "queue").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
     by_queue = Window.partitionBy("queue")
-    starts = totals.groupBy("shard").agg(F.sum("tokens").alias("tokens")).select(
-        "shard", earlier(Window.partitionBy()).alias("start"), F.sum("tokens").over(Window.partitionBy()).alias("all")
+    before = by_queue.orderBy("shard").rangeBetween(Window.unboundedPreceding, -1)
+    all_before = Window.orderBy("shard").rangeBetween(Window.unboundedPreceding, -1)
+    shards = totals.groupBy("shard").agg(F.sum("bytes").alias("of_shard")).select(
+        "shard", F.coalesce(F.sum("of_shard").over(all_before), F.lit(0)).alias("start"), F.sum("of_shard").over(Window.partitionBy()).alias("all")
     )
-    carried = totals.select("shard", "queue", earlier(by_queue).alias("before"), F.sum("tokens").over(by_queue).alias("of_queue"))
-    carried = carried.join(starts, "shard").select(
-        "shard", "queue", "start", (F.col("of_queue") / F.col("all")).alias("share"),
-        (F.col("of_queue") / F.col("all") * F.col("start") - F.col("before")).alias("balance"),
+    earned = F.sum("bytes").over(by_queue) / F.col("all") * F.col("start")
+    carried = totals.join(shards, "shard").select(
+        "shard", "queue", "bytes", (earned - F.coalesce(F.sum("bytes").over(before), F.lit(0))).alias("balance")
     )
+    carried = kept(carried, "shard-balances")
 
     def pack_shard(docs: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
         encode = encoder(vocabulary)
@@ -127,13 +130,15 @@ def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, window: int
         for doc_id, name, text in zip(docs["doc_id"], docs["queue"], docs["text"]):
             ids = np.array([*encode(text), END], "<u4")
             queues[name].append((len(ids), (None if pd.isna(doc_id) else int(doc_id), ids)))
-        by_name = carried.set_index("queue")
-        pieces, at = [], int(carried["start"].iloc[0])
-        for doc_id, ids in deal(queues, by_name["balance"].to_dict(), by_name["share"].to_dict(), window):
+        tokens = {name: sum(size for size, _ in queue) for name, queue in queues.items()}
+        balances = {name: balance * tokens[name] / size for name, size, balance in zip(carried["queue"], carried["bytes"], carried["balance"])}
+        shares = {name: n / sum(tokens.values()) for name, n in tokens.items()}
+        pieces, at, first = [], 0, int(docs["shard"].iloc[0]) << 32
+        for doc_id, ids in deal(queues, balances, shares, window):
             start = 0
             while start < len(ids):
                 part = ids[start : start + sequence - at % sequence]
-                pieces.append((doc_id, start, len(part), part.tobytes(), len(ids), at // sequence, at % sequence))
+                pieces.append((doc_id, start, len(part), part.tobytes(), len(ids), first + at // sequence, at % sequence))
                 start += len(part)
                 at += len(part)
         made = pd.DataFrame(pieces, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
