@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.columns import clean_body
 from forumlens.plans.dump import Dump
+from forumlens.sources.shared import fresh_folder, kept, written
 
 TOP_K = 10
 NUM_FEATURES = 262_144
@@ -93,32 +94,19 @@ def prepare(tagged: DataFrame) -> Prepared:
     )
 
 
-ROWS_PER_PARTITION = 100_000
-
-
-def _sized(df: DataFrame) -> DataFrame:
-    """Persists ``df`` with about ROWS_PER_PARTITION rows per partition, never more partitions than it has.
-
-    Iterative fitting runs one job per pass; many near-empty partitions make
-    each pass pay for tasks that do nothing, while large inputs keep theirs.
-    """
-    df = df.persist()
-    rows = df.count()
-    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-    if wanted < df.rdd.getNumPartitions():
-        df = df.coalesce(wanted).persist()
-    return df
+def _questions(spark: SparkSession, root: str) -> Prepared:
+    return prepare(Dump(spark, root).tagged(["post_type_id", "body", "tags"]))
 
 
 def _prepared(spark: SparkSession, root: str) -> Prepared:
-    """Prepared questions, persisted: every fitting pass and fold reads them again."""
-    prep = prepare(Dump(spark, root).tagged(["post_type_id", "body", "tags"]))
-    return Prepared(train=_sized(prep.train), test=_sized(prep.test), top=prep.top)
+    """Prepared questions as written tables: every fitting pass and fold reads them again."""
+    prep = _questions(spark, root)
+    return Prepared(train=kept(prep.train, "training-questions"), test=kept(prep.test, "test-questions"), top=prep.top)
 
 
 def top_tag_labels_job(spark: SparkSession, root: str) -> DataFrame:
     """Each training question with label 1 when it carries one of the ten top training tags."""
-    return _prepared(spark, root).train.select("id", "label")
+    return _questions(spark, root).train.select("id", "label")
 
 
 def clean_bodies_job(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +134,7 @@ def term_document_counts(train: DataFrame) -> tuple[DataFrame, int]:
 
 def body_term_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """The training vocabulary: terms in 1% to 98% of training bodies, with document counts."""
-    vocab, _ = term_document_counts(_prepared(spark, root).train)
+    vocab, _ = term_document_counts(_questions(spark, root).train)
     return vocab
 
 
@@ -229,7 +217,7 @@ def sparse_entries(df: DataFrame, vector_col: str) -> DataFrame:
 
 def hashed_term_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Token count per (split, question, hash bucket): the logistic model's features."""
-    prep = _prepared(spark, root)
+    prep = _questions(spark, root)
     docs = prep.train.select(F.lit("train").alias("split"), "id", "clean_body").unionByName(
         prep.test.select(F.lit("test").alias("split"), "id", "clean_body")
     )
@@ -285,17 +273,35 @@ def tuning_report(spark: SparkSession, cv_model, grid, hashing, lr) -> DataFrame
     return spark.createDataFrame(rows, "num_features int, reg_param double, mean_auc double, is_best boolean")
 
 
-def tuning_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Mean cross-validated area under ROC per grid point, with the winner marked."""
-    cv_model, grid, hashing, lr = tune_logistic(_prepared(spark, root).train)
-    return tuning_report(spark, cv_model, grid, hashing, lr)
+def tuned_model(train: DataFrame, folder: str) -> tuple[PipelineModel, DataFrame]:
+    """The cross-validated model and the score of every grid point, read from ``folder`` when saved there.
+
+    Otherwise the model is fitted on ``train`` and both are saved there: first
+    the model, then its scores, whose presence marks a complete fit. A fit that was
+    stopped halfway needs a new folder.
+    """
+    spark = train.sparkSession
+    model, scores = f"{folder.rstrip('/')}/model", f"{folder.rstrip('/')}/scores"
+    if not written(spark, scores):
+        cv_model, *grid = tune_logistic(train)
+        cv_model.bestModel.write().save(model)
+        tuning_report(spark, cv_model, *grid).coalesce(1).write.parquet(scores)
+    return PipelineModel.load(model), spark.read.parquet(scores)
+
+
+def tuning_report_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Mean cross-validated area under ROC per grid point, with the winner marked.
+
+    Here and in the jobs below, ``folder`` names a fit that ``tuned_model`` keeps; a new one by default.
+    """
+    return tuned_model(_prepared(spark, root).train, folder or fresh_folder(spark, "tuned-classifier"))[1]
 
 
-def top_tag_tuned_job(spark: SparkSession, root: str) -> DataFrame:
+def top_tag_tuned_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Predicted top-tag label per test question from the cross-validated logistic model."""
     prep = _prepared(spark, root)
-    cv_model, *_ = tune_logistic(prep.train)
-    return cv_model.bestModel.transform(prep.test).select(
+    model, _ = tuned_model(prep.train, folder or fresh_folder(spark, "tuned-classifier"))
+    return model.transform(prep.test).select(
         "id", F.col("prediction").cast("int").alias("prediction")
     ).orderBy("id")
 
@@ -306,15 +312,15 @@ def _auc(scored: DataFrame, score_col: str) -> float:
                                                   F.col("label").cast("double").alias("label"))))
 
 
-def holdout_auc_job(spark: SparkSession, root: str) -> DataFrame:
+def holdout_auc_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Area under ROC of each classifier on the tagged test questions (ties count half)."""
     prep = _prepared(spark, root)
     test = label_by_tags(prep.test.where(F.col("tag_list").isNotNull()), prep.top)
     counts = test.agg(F.count(F.lit(1)).alias("n_test"), F.sum("label").cast("bigint").alias("n_positive")).first()
     linear = score_tfidf_linear(fit_tfidf_linear(prep.train), test)
     logistic = logistic_pipeline().fit(_as_double_label(prep.train)).transform(test)
-    cv_model, *_ = tune_logistic(prep.train)
-    tuned = cv_model.bestModel.transform(test)
+    model, _ = tuned_model(prep.train, folder or fresh_folder(spark, "tuned-classifier"))
+    tuned = model.transform(test)
     prob1 = vector_to_array("probability")[1]
     rows = [
         ("linear", _auc(linear, "prediction")),

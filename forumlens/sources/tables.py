@@ -114,41 +114,42 @@ SCHEMAS = {
 }
 
 
-def read_lines(spark: SparkSession, root: str, kind: str, sites: Sequence[str] | None = None,
-               min_partitions: int | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, kind: str, sites: Sequence[str] | None = None) -> DataFrame:
     """Line table of one kind of record under ``root`` (``{root}/{table}.parquet``).
 
     A site filter is applied on the scan, so Parquet skips other sites' row
-    groups. Parsing is CPU-heavy, so when the scan yields fewer splits than
-    ``min_partitions`` (the default parallelism when not given), as with one
-    small file, lines are hash-spread over that many partitions first. Large
-    inputs already have many splits and are never shuffled here.
+    groups. Lines are parsed in the scan's own splits. For tables stored in fewer
+    row groups than there are cores, the session setting
+    ``forumlens.parsePartitions`` spreads the lines over that many partitions
+    first; it is off by default and never changes a result.
     """
     lines = spark.read.parquet(f"{root.rstrip('/')}/{LINE_TABLES[kind]}.parquet")
     if sites is not None:
         lines = lines.where(F.col("site").isin(list(sites)))
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < wanted:
+    partitions = spark.conf.get("forumlens.parsePartitions", None)
+    if partitions:
         keys = [c for c in ("site", "dump", "split", "file", "line_no") if c in lines.columns]
-        lines = lines.repartition(wanted, *keys)
+        lines = lines.repartition(int(partitions), *keys)
     return lines
 
 
 def read_text_dump(spark: SparkSession, path_glob: str, site: str, dump: str) -> DataFrame:
-    """Raw delivered XML files as a line table, for dumps not yet in Parquet.
+    """Delivered XML files of one site and dump as a line table.
 
-    Files are read as text, one row per line; ``file`` is the file name and
-    ``line_no`` is null, because a distributed text scan has no line numbers.
+    ``line_no`` counts from 1 in each file. Large files are read in several
+    splits: a first pass counts the lines of each split, so that every split
+    knows how many lines lie before it.
     """
-    return (
-        spark.read.text(path_glob)
-        .select(
-            F.lit(site).alias("site"),
-            F.lit(dump).alias("dump"),
-            F.regexp_extract(F.input_file_name(), "([^/]+)$", 1).alias("file"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value"),
-        )
+    lines = spark.read.text(path_glob).select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"), "value",
+    )
+    before = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "file", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")
+    )
+    return lines.join(splits, ["file", "_split"]).select(
+        F.lit(site).alias("site"), F.lit(dump).alias("dump"), "file", (F.col("_row") + F.col("_shift")).alias("line_no"), "value"
     )
 
 

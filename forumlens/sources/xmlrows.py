@@ -43,8 +43,24 @@ RECORD_LINE = "^[ \\t]*<row"
 
 # The whole line is one element: start tag, attributes, then "/>" or
 # character data and the matching end tag; no raw control character.
-FAST_SHAPE = _shape(_FAST_QUOTED, "[^<\\x{0}-\\x{1F}]")
-ELEMENT_SHAPE = _shape(_EXACT_QUOTED, f"[^<{_CTRL}]")
+FAST_SHAPE = _shape(_FAST_QUOTED, "[^<>\\x{0}-\\x{1F}]")
+ELEMENT_SHAPE = _shape(_EXACT_QUOTED, f"(?:(?!\\]\\]>)[^<{_CTRL}])")
+
+# Comments, CDATA sections and processing instructions, which may stand between tags.
+_ANY = f"[^{_CTRL}]"
+MARKUP = (
+    f"<!--(?:(?!--){_ANY})*+-->|<!\\[CDATA\\[(?:(?!\\]\\]>){_ANY})*+\\]\\]>"
+    f"|<\\?(?![xX][mM][lL]\\b){_NAME}(?:{_WS}(?:(?!\\?>){_ANY})*+)?\\?>"
+)
+
+# An element without child elements that is not the first thing on the line, and
+# whose attributes do not repeat.
+_ATTR = f"{_WS}++{_NAME}{_WS}*+={_WS}*+{_EXACT_QUOTED}"
+_REPEATED = f"<{_NAME}(?:{_ATTR})*?{_WS}++({_NAME}){_WS}*+={_WS}*+{_EXACT_QUOTED}(?:{_ATTR})*?{_WS}++\\1{_WS}*+="
+INNER_ELEMENT = (
+    f"(?<!\\A)(?!{_REPEATED})<({_NAME})(?:{_ATTR})*+{_WS}*+"
+    f"(?:/>|>(?:(?!\\]\\]>)[^<{_CTRL}])*+</\\2{_WS}*+>)"
+)
 
 # The two non-characters XML forbids besides controls.
 NON_CHARACTER = "[\\x{FFFE}\\x{FFFF}]"
@@ -77,11 +93,27 @@ def record_line_sql(v: str) -> str:
     return f"({v} RLIKE {lit(RECORD_LINE)})"
 
 
+def _without_markup_sql(v: str) -> str:
+    """The line with a letter in place of each comment, CDATA section and instruction."""
+    return f"(CASE WHEN instr({v}, '<!') + instr({v}, '<?') > 0 THEN regexp_replace({v}, {lit(MARKUP)}, 'x') ELSE {v} END)"
+
+
+def _without_children_sql(v: str) -> str:
+    """The line with a letter in place of each child element.
+
+    Every pass replaces the elements that have no children left, so there are at
+    most as many passes as tags. The letter keeps text behind the root element visible.
+    """
+    trimmed = f"regexp_replace({_without_markup_sql(v)}, {lit(f'{chr(92)}A{_WS}++')}, '')"
+    passes = f"regexp_extract_all({v}, '</|/>', 0)"
+    return f"aggregate({passes}, {trimmed}, (rest, tag) -> regexp_replace(rest, {lit(INNER_ELEMENT)}, 'x'))"
+
+
 def shape_sql(v: str) -> str:
     no_nonchar = f"NOT ({v} RLIKE {lit(NON_CHARACTER)})"
     return (
-        f"(CASE WHEN {v} RLIKE {lit(FAST_SHAPE)} THEN {no_nonchar} "
-        f"ELSE ({v} RLIKE {lit(ELEMENT_SHAPE)}) AND {no_nonchar} END)"
+        f"(CASE WHEN {v} RLIKE {lit(FAST_SHAPE)} OR {v} RLIKE {lit(ELEMENT_SHAPE)} THEN {no_nonchar} "
+        f"WHEN {v} RLIKE '>[^<]*<[^/]' THEN ({_without_children_sql(v)} RLIKE {lit(ELEMENT_SHAPE)}) AND {no_nonchar} ELSE false END)"
     )
 
 
@@ -95,7 +127,7 @@ def _code_point_sql(r: str) -> str:
 
 def references_sql(v: str) -> str:
     """Every ``&`` opens a predefined entity or a reference to a legal XML character."""
-    cp = _code_point_sql("r")
+    cp, v = _code_point_sql("r"), _without_markup_sql(v)
     legal = (
         f"({cp} IN (9, 10, 13) OR {cp} BETWEEN 32 AND 55295 OR {cp} BETWEEN 57344 AND 65533 "
         f"OR {cp} BETWEEN 65536 AND 1114111)"

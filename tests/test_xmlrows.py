@@ -35,6 +35,13 @@ LINES = [
     ('<row Id="21" Body="&#128512; &#x1F600;" />', True, False),
     ('<row Id="22" id="23" />', True, False),
     ('<row Id="24"a="b" />', True, True),
+    ('<row Id="25"><b c="1">x<d/></b><b/></row>', True, False),
+    ('<row Id="26"><!-- a & b --><![CDATA[ <x> & ]]><?go on?></row>', True, False),
+    ('<row Id="27"><b c="1" c="2"/></row>', True, True),
+    ('<row Id="28">a]]>b</row>', True, True),
+    ('<row Id="29" Body="]]>" />', True, False),
+    ('<row Id="30"><b></row></b>', True, True),
+    ('<row Id="31"><b/></row><b/>', True, True),
 ]
 
 
@@ -76,7 +83,8 @@ _PIECES = st.sampled_from([
     ' T="&nbsp;"', ' T="a & b"', ' T="a<b"', " T=3", ' Id="5"', ' U="é ü"', ' V=""', '  W = "w"',
     ' X="&#65;&#x42;"', ' Y="\t"', ' Z="&#xFFFE;"',
 ])
-_ENDS = st.sampled_from([" />", "/>", "></row>", ">text</row>", ">", "", " /> junk", " /><row />", "></rows>"])
+_ENDS = st.sampled_from([" />", "/>", "></row>", ">text</row>", ">", "", " /> junk", " /><row />", "></rows>",
+    "><b/></row>", "><b>x<c/></b>y</row>", "><!-- & --></row>", "><![CDATA[<&]]></row>", ">]]></row>", "><b></row>"])
 
 
 @settings(max_examples=150, deadline=None)
