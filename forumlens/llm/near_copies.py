@@ -8,7 +8,9 @@ tables. Texts that meet in a table are candidates, and full sets decide.
 Each text is first compared with one other: the text that meets most others in the
 tables they share, which is likely what a group was copied from. Only where a table
 still holds texts of different components are those compared with each other, so a
-large group of near copies costs about one comparison for each text.
+large group of near copies costs about one comparison for each text. A bitmap of each
+set bounds what two sets can share, so pairs that can't reach the similarity are
+dropped inside the join, before their sets are read.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from forumlens.sources.shared import kept
 SIDE, MINIMA = 10, 3
 #: Percent of the union that linked texts share at least.
 SIMILARITY = 80
+#: 64-bit words in a set's bitmap.
+BITMAP = 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -89,6 +93,16 @@ def _scattered(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * factors
 
 
+def parity_bitmap(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit.
+
+    A shingle that two sets share leaves both bitmaps alike there, so bitmaps differ in
+    no more bits than the sets have shingles of their own.
+    """
+    odd = np.bincount((found % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def near_copies(docs: DataFrame, words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
     """The group of every row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -104,18 +118,18 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = SIMILARITY) -
             sets = [shingles(text, words) for text in texts]
             return (
                 ids, [len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                [tensor_hashes(s) if len(s) else None for s in sets],
+                [tensor_hashes(s) if len(s) else None for s in sets], [parity_bitmap(s) for s in sets],
             )
 
         return signed
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = map_batches(rows, sign, "doc_id long, n_shingles long, same binary, hashes array<long>")
+    signed = map_batches(rows, sign, "doc_id long, n_shingles long, same binary, hashes array<long>, bits array<long>")
     signed = kept(signed, "shingle-sets")
     # Texts with the same set are one node from here on.
     nodes = kept(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("same")
-        .agg(F.min("doc_id").alias("node"), F.first("hashes").alias("hashes"), F.first("n_shingles").alias("n")),
+        .agg(F.min("doc_id").alias("node"), F.first("hashes").alias("hashes"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")),
         "shingle-nodes",
     )
     links = _links(docs, nodes, words, similarity)
@@ -170,10 +184,14 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, similarity: int) -> Da
         "key", "node", "n", F.coalesce("component", "node").alias("top")
     )
     mixed = named.groupBy("key").agg(F.min("top").alias("least"), F.max("top").alias("most")).where("least < most")
-    open_ = kept(named.join(mixed.select("key"), "key"), "open-keys")
-    a, b = (open_.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "top"))) for side in "ab")
-    # Sets that differ more in size than the similarity allows can't be linked.
-    near = f"top_a < top_b and 100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)"
+    open_ = kept(named.join(mixed.select("key"), "key").join(nodes.select("node", "bits"), "node"), "open-keys")
+    a, b = (open_.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "top", "bits"))) for side in "ab")
+    # Sets that differ more in size, or in more shingles, than the similarity allows can't be linked.
+    apart = " + ".join(f"bit_count(bits_a[{i}] ^ bits_b[{i}])" for i in range(BITMAP))
+    near = (
+        f"top_a < top_b and 100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b) "
+        f"and {100 + similarity} * ({apart}) <= {100 - similarity} * (n_a + n_b)"
+    )
     others = a.join(b, "key").where(near).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     return links.unionByName(linked(others, "links-to-others"))
 
