@@ -4,18 +4,20 @@ Documents are summed up by membership pattern, the set of sources that carry
 them. A small flow network then routes the words of each pattern to the quotas
 of its sources. Taking a pattern a second or third time costs more than the time
 before, so no text repeats while another could serve. Each pattern's share is
-met with whole documents chosen by a seeded hash.
+met with whole documents in the order of a seeded hash, passing over those too
+large for what is left, until no further document fits.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Hashable, Iterable, Mapping
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumlens.llm.batches import documents
+from forumlens.llm.batches import documents, map_batches
 from forumlens.sources.shared import kept
 
 #: Weights of the sources in order, repeated as often as needed.
@@ -23,10 +25,11 @@ WEIGHTS = (5, 2, 1)
 #: Times that a text may be taken at most.
 PASSES = 3
 SEED = 17
-#: Parts of the hash range in which a pattern's words are summed up.
-CELLS = 4096
-#: Documents added to each pattern after the hash threshold, each the largest that still fits.
-ADDED = 4
+#: Hashes lie from 0 to below 2 ** PLACE_BITS; words are summed up in parts of 2 ** CELL_BITS hashes.
+PLACE_BITS, CELL_BITS = 62, 50
+#: Documents looked at one by one behind the part in which a pattern's words run out.
+WALKED = 1000
+RANGES = "array<struct<start: long, end: long, largest: long>>"
 
 
 def share_targets(sizes: Mapping[Hashable, int], weights: Mapping[Hashable, float], passes: int = PASSES) -> dict:
@@ -119,7 +122,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, seed: int = SEED, passes: int
         F.struct("*").alias("row"),
         members.cast("array<string>").alias("pattern"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - PLACE_BITS).alias("place"),
     )
     narrow = kept(rows.select("pattern", "size", "place"), "mix-sizes")
     capacity = {tuple(r["pattern"]): r["size"] for r in narrow.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
@@ -129,57 +132,86 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, seed: int = SEED, passes: int
             sizes[source] += size
     targets = share_targets(sizes, _cycled(sizes, weights), passes)
     taken = route(capacity, {source: round(target) for source, target in targets.items()}, passes)
-    plan = spark.createDataFrame(
-        [(list(p), taken[p] // size, taken[p] % size) for p, size in capacity.items() if size],
-        "pattern array<string>, whole long, rest long",
+    ranges = _pick(narrow, {pattern: taken[pattern] % size for pattern, size in capacity.items() if size})
+    picked = spark.createDataFrame(
+        [(list(p), taken[p] // capacity[p], found) for p, found in ranges.items()], f"pattern array<string>, whole long, ranges {RANGES}"
     )
-    picked = _pick(narrow, plan)
     # Arrays with a null element are equal to each other, so a null source joins too.
-    times = F.when(F.col("size") > 0, F.col("whole") + F.expr("place <= last or array_contains(more, place)").cast("long"))
-    rows = rows.join(picked, "pattern", "left").select("row", "pattern", "size", F.coalesce(times, F.lit(0).cast("long")).alias("times"))
+    more = F.expr("exists(ranges, r -> place between r.start and r.end and size <= r.largest)").cast("long")
+    times = F.when(F.col("size") > 0, F.col("whole") + more)
+    rows = rows.join(F.broadcast(picked), "pattern", "left").select(
+        "row", "pattern", "size", F.coalesce(times, F.lit(0).cast("long")).alias("times")
+    )
     sources = spark.createDataFrame(
         [(source, size, targets[source]) for source, size in sizes.items()], "source string, source_size long, target double"
     )
     return rows, sources
 
 
-def _pick(narrow: DataFrame, plan: DataFrame) -> DataFrame:
-    """For each pattern the greatest hash to take, and a few further hashes, to add ``rest`` words to its whole passes."""
-    spark = narrow.sparkSession
-    cell = F.shiftright(F.col("place"), 52)  # 4096 equal parts of the hash range
-    cells = narrow.groupBy("pattern", cell.alias("cell")).agg(F.sum("size").alias("words"))
-    before = Window.partitionBy("pattern").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).join(plan, "pattern")
-    edge = cells.where("before <= rest and before + words > rest").select("pattern", "cell", "before", "rest")
-    inside = Window.partitionBy("pattern").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    fitting = (
-        narrow.withColumn("cell", cell).join(F.broadcast(edge), ["pattern", "cell"])
-        .withColumn("sum", F.col("before") + F.sum("size").over(inside)).where("sum <= rest")
-        .groupBy("pattern").agg(F.max("place").alias("last"), F.max("sum").alias("sum"))
-    )
-    # Without a fitting document in that part, all parts before it are taken.
-    start = F.shiftleft(F.col("cell"), 52) - 1
-    known = {
-        tuple(r["pattern"]): [r["last"], r["left"], []]
-        for r in edge.join(fitting, "pattern", "left").select(
-            "pattern", F.coalesce("last", F.when(F.col("cell") > -CELLS // 2, start), F.lit(-(2**63))).alias("last"),
-            (F.col("rest") - F.coalesce("sum", "before")).alias("left"),
-        ).collect()
-    }
-    schema = "pattern array<string>, last long, left long, more array<long>"
-    table = lambda: spark.createDataFrame([(list(p), *v) for p, v in known.items()], schema)
-    for _ in range(ADDED):
-        fits = narrow.join(F.broadcast(table()), "pattern").where(
-            "size > 0 and size <= left and place > last and not array_contains(more, place)"
+def _walk(docs: Iterable[tuple[int, int]], start: int, end: int, largest: int, left: int) -> tuple[list[tuple], int]:
+    """Take (place, size) in order as long as they fit; the ranges taken from ``start`` to ``end``, and the words left."""
+    ranges = []
+    for place, same in groupby(docs, key=lambda doc: doc[0]):
+        size = sum(size for _, size in same if size <= largest)
+        if size <= left:
+            left -= size
+        else:
+            ranges.append((start, place - 1, largest))
+            start, largest = place + 1, left
+    return [*ranges, (start, end, largest)], left
+
+
+def _pick(narrow: DataFrame, rest: Mapping[tuple, int]) -> dict[tuple, list[tuple]]:
+    """For each pattern the ranges of hashes, each with the largest size to take there, that add ``rest`` words.
+
+    Each turn takes all that fits up to the part of the hash range in which the
+    words run out, goes through that part document by document, and leaves what
+    lies behind it and is no larger than the words left to the next turn.
+    """
+    ranges: dict[tuple, list[tuple]] = {pattern: [] for pattern in rest}
+    open_ = {pattern: (0, left) for pattern, left in rest.items() if left}
+    in_order = Window.partitionBy("pattern").orderBy("cell")
+
+    def make():
+        def walk(patterns, starts, lefts, befores, ends, docs):
+            found = [
+                _walk(((d["place"], d["size"]) for d in part), start, end, left, left - before)
+                for start, left, before, end, part in zip(starts, lefts, befores, ends, docs)
+            ]
+            return patterns, ends, *zip(*found)
+
+        return walk
+
+    while open_:
+        state = narrow.sparkSession.createDataFrame([(list(p), *v) for p, v in open_.items()], "pattern array<string>, start long, left long")
+        fitting = (
+            narrow.join(F.broadcast(state), "pattern").where("size > 0 and size <= left and place >= start")
+            .withColumn("cell", F.shiftright("place", CELL_BITS))
+        )
+        cells = fitting.groupBy("pattern", "left", "cell").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+        over = cells.withColumn("through", F.sum("words").over(in_order)).where("through > left")
+        behind = F.sum("docs").over(in_order) - F.first("docs").over(in_order)
+        edges = over.withColumn("behind", behind).where(F.col("behind") <= WALKED).groupBy("pattern").agg(
+            F.min("cell").alias("edge"), F.max("cell").alias("last"), F.min(F.col("through") - F.col("words")).alias("before")
+        )
+        end = F.shiftleft(F.col("last") + 1, CELL_BITS) - 1
+        parts = (
+            fitting.join(F.broadcast(edges), "pattern").where("cell between edge and last")
+            .groupBy("pattern", "start", "left", "before", end.alias("end"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("docs"))
         )
-        best = fits.groupBy("pattern").agg(F.max(F.struct("size", "place")).alias("best")).collect()
-        for r in best:
-            entry = known[tuple(r["pattern"])]
-            entry[1] -= r["best"]["size"]
-            entry[2].append(r["best"]["place"])
-        if not best:
-            break
-    return F.broadcast(plan.join(table().drop("left"), "pattern"))
+        walked = map_batches(parts, make, f"pattern array<string>, end long, ranges {RANGES}, left long").collect()
+        found = {tuple(r["pattern"]): r for r in walked}
+        for pattern, (start, left) in [*open_.items()]:
+            if pattern in found:
+                ranges[pattern] += map(tuple, found[pattern]["ranges"])
+                open_[pattern] = found[pattern]["end"] + 1, found[pattern]["left"]
+            else:
+                # All that is no larger than the words left fits.
+                ranges[pattern].append((start, 2**PLACE_BITS - 1, left))
+                open_[pattern] = 2**PLACE_BITS, 0
+        open_ = {pattern: (start, left) for pattern, (start, left) in open_.items() if left and start < 2**PLACE_BITS}
+    return ranges
 
 
 def take_mix(docs: DataFrame, weights: tuple = WEIGHTS, seed: int = SEED) -> DataFrame:
