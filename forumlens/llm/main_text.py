@@ -38,14 +38,19 @@ HOLDERS = {*"ul ol dl table div section article body".split()}
 NEVER_CONTENT = {
     *"head nav aside footer form button select datalist menu dialog template svg canvas object applet audio video map".split(), *RAW,
 }
-#: Names in class and id that mark parts around the content.
+#: Names in class and id that mark parts around the content; "has-sidebar" and the like tell of a part inside.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banners?|nav\w*|menus?|breadcrumbs?|\w*sidebar|cookies?|consent|notices?|alerts?"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banners?|nav\w*|menus?|breadcrumbs?|\w*sidebar|cookies?|consent|notices?|alerts?"
     r"|popup|modal|newsletter|subscri\w+|signup|login|shar(?:e|ing)|social|related|recommend\w*|comments?|disqus\w*|repl(?:y|ies)"
     r"|respond|widgets?|pagination|pager|footer|masthead|toolbar)(?:$|[\s_-])"
 )
 ROLES = {*"navigation banner contentinfo complementary search alert alertdialog dialog form menu menubar toolbar".split()}
 ARTICLES = {"article", "main"}
+#: On a page without these, an element with more than this share of the text is no part around the content, whatever its name...
+MOST = 0.5
+#: ... but comments can well be longer than what they are about.
+COMMENTS, MOST_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus\w*|repl(?:y|ies)|respond)(?:$|[\s_-])"), 0.9
 
 
 class Page:
@@ -57,6 +62,9 @@ class Page:
         self.texts: list[tuple[int, str | None]] = []
         self._open, self._names = [0], Counter(["body"])
         self._left_out = 0  # open elements from the outermost left-out one on
+        self._articles: dict[str, int] = {}  # the first main element, and the first article in it or else on the page
+        #: Nodes whose class or id marks them as around the content, and the share of the text at most that they then have.
+        self._named: dict[int, float] = {}
         at = 0
         while (found := MARKUP.search(html, at)) is not None:
             self._text(html[at : found.start()])
@@ -72,6 +80,8 @@ class Page:
                     close = re.compile(rf"</{name}\b", re.IGNORECASE).search(html, at)
                     at = close.start() if close else len(html)
         self._text(html[at:])
+        if self._named:
+            self._leave_out_named()
 
     def _text(self, text: str) -> None:
         if text and not self._left_out:
@@ -93,12 +103,16 @@ class Page:
         self.parents.append(self._open[-1])
         self._open.append(node)
         self._names[name] += 1
-        if self._left_out or self._is_around(name, attributes):
+        if self._left_out or self._is_around(name, attributes, node):
             self._left_out += 1
+        elif name == "main" and "main" not in self._articles:
+            self._articles = {"main": node}
+        elif name == "article" and ("main" not in self._articles or self._names["main"]):
+            self._articles.setdefault("article", node)
         if name in BLOCKS:
             self.texts.append((node, None))
 
-    def _is_around(self, name: str, attributes: str) -> bool:
+    def _is_around(self, name: str, attributes: str, node: int) -> bool:
         if name in NEVER_CONTENT:
             return True
         if name == "header":
@@ -107,7 +121,35 @@ class Page:
             return False
         given = {key.lower(): value.strip("\"'").lower() for key, value in ATTRIBUTE.findall(attributes)}
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-        return hidden or given.get("role") in ROLES or any(AROUND.search(given.get(key, "")) for key in ("class", "id"))
+        if hidden or given.get("role") in ROLES:
+            return True
+        names = [given.get(key, "") for key in ("class", "id")]
+        if any(map(AROUND.search, names)):
+            self._named[node] = MOST_COMMENTS if any(map(COMMENTS.search, names)) else MOST
+        return False
+
+    def _leave_out_named(self) -> None:
+        """Drop the text of elements named as around the content, but not of those that hold it.
+
+        These have the page's main element or first article in them or, on a page
+        without either, most of its text. Later articles can be comments or teasers.
+        """
+        chars = [0] * len(self.tags)
+        for node, text in self.texts:
+            if text:
+                chars[node] += len("".join(text.split()))
+        for node in range(len(chars) - 1, 0, -1):
+            chars[self.parents[node]] += chars[node]
+        holders = set()
+        for node in self._articles.values():
+            while node > 0:
+                holders.add(node)
+                node = self.parents[node]
+        dropped = {node for node, most in self._named.items() if node not in holders and (holders or chars[node] <= most * chars[0])}
+        out = [False] * len(chars)
+        for node in range(1, len(chars)):
+            out[node] = node in dropped or out[self.parents[node]]
+        self.texts = [(node, text) for node, text in self.texts if text is None or not out[node]]
 
     def _pop(self) -> None:
         node = self._open.pop()
