@@ -5,8 +5,8 @@ lexicon alike. One Aho-Corasick automaton finds all lexicon words in a text, and
 phrases in which a word is harmless cancel it. The weights found, over the length
 of the text, give the score.
 
-The lexicon is learned. It holds stems, so that it knows inflected words too, and a
-stem's weight is how much likelier toxic texts have words with it. A text counts by
+The lexicon is learned. It holds stems, so that it knows inflected words too, and
+words too short for a stem as they are. A stem's weight is how much likelier toxic texts have words with it. A text counts by
 the least of the stem's surroundings there, and equal ones count once, so copies of
 one text, however often they are labelled, can't bring their own words in.
 """
@@ -29,10 +29,12 @@ from forumlens.sources.shared import kept
 
 #: Labelled texts of each class to fit on, about.
 FIT_TEXTS = 1500
-#: Letters of a stem.
+#: Letters of a stem; shorter words count only as whole words.
 STEMS = range(4, 9)
 #: Toxic texts that must have the stem in surroundings of their own, as a share and a number, and its least weight.
 LEAST_SHARE, LEAST_COUNT, LEAST_WEIGHT = 0.02, 3, 2.0
+#: So many surroundings are enough, whatever their share: with this weight they are hardly chance.
+ENOUGH = 8
 #: Phrases in which the words are harmless.
 HARMLESS = (
     "trash can", "trash bag", "trash bin", "trash collection", "trash pickup", "white trash bag", "clown fish", "clownfish",
@@ -81,7 +83,8 @@ class Lexicon:
             found, harmless = [], []
             for last, (size, weight) in automaton.iter(text):
                 start, end = last + 1 - size, last + 1
-                if start == 0 or not text[start - 1].isalnum():
+                whole = size >= STEMS[0] or end == len(text) or not text[end].isalnum()
+                if whole and (start == 0 or not text[start - 1].isalnum()):
                     (harmless if weight is None else found).append((start, end, weight))
             total = sum(w for a, b, w in found if not any(c <= a and b <= d for c, d, _ in harmless))
             # A word says less in a long text, but far from so many times less.
@@ -107,8 +110,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def choose_stems(passed: dict[str, tuple[int, float]]) -> dict[str, float]:
-    """Of stems that begin alike, the one that most texts have, made as long as nearly all of these texts allow."""
-    chosen: dict[str, float] = {}
+    """Of stems that begin alike, the one that most texts have, made as long as nearly all of these texts allow; and all short words."""
+    chosen = {word: weight for word, (_, weight) in passed.items() if len(word) < STEMS[0]}
+    passed = {stem: found for stem, found in passed.items() if stem not in chosen}
     for stem in sorted(passed, key=lambda stem: (len(stem), stem)):
         if not any(stem[:size] in passed for size in range(1, len(stem))):
             longer = [s for s in passed if s.startswith(stem) and passed[s][0] >= 0.95 * passed[stem][0]]
@@ -135,7 +139,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
                 words, least = ["", *WORD.findall(fold(text)), ""], {}
                 for before, word, after in zip(words, words[1:], words[2:]):
                     around = f"{before} {after}"
-                    for size in STEMS:
+                    for size in STEMS if len(word) >= STEMS[0] else [len(word)]:
                         if size > len(word):
                             break
                         if around < least.get(stem := word[:size], "\U0010ffff"):
@@ -155,7 +159,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     if not toxic or not clean:
         return Lexicon({})
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
-    passed = counts.where(F.col("toxic") >= max(LEAST_COUNT, LEAST_SHARE * toxic)).withColumn("weight", weight)
+    passed = counts.where(F.col("toxic") >= min(ENOUGH, max(LEAST_COUNT, LEAST_SHARE * toxic))).withColumn("weight", weight)
     lexicon = Lexicon(choose_stems({r["stem"]: (r["toxic"], r["weight"]) for r in passed.where(F.col("weight") >= LEAST_WEIGHT).collect()}))
 
     def weigh():
