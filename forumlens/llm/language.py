@@ -225,8 +225,13 @@ def predict_languages(docs: DataFrame, models: LanguageModels | None) -> DataFra
 
 
 def keep_known_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
-    """The rows of ``docs`` whose text is not rejected, with all their columns."""
+    """The rows of ``docs`` whose text is not rejected, with all their columns.
+
+    Without models no text can be told from another, so texts with letters are an error then.
+    """
     if models is None:
+        if not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+            raise ValueError("no text with letters has a language label to learn from; label some texts or pass models fitted on others")
         return docs.limit(0)
     at = docs.columns.index("text")
 
