@@ -133,23 +133,28 @@ def read_lines(spark: SparkSession, root: str, kind: str, sites: Sequence[str] |
     return lines
 
 
-def read_text_dump(spark: SparkSession, path_glob: str, site: str, dump: str) -> DataFrame:
-    """Delivered XML files of one site and dump as a line table.
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """``path``, ``line_no`` and ``value`` of text files, as ``spark.read.text`` reads them.
 
     ``line_no`` counts from 1 in each file. Large files are read in several
     splits: a first pass counts the lines of each split, so that every split
     knows how many lines lie before it.
     """
-    lines = spark.read.text(path_glob).select(
-        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("_split"),
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"), "value",
     )
-    before = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy("file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
-        "file", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")
+    before = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("path", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "path", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")
     )
-    return lines.join(splits, ["file", "_split"]).select(
-        F.lit(site).alias("site"), F.lit(dump).alias("dump"), "file", (F.col("_row") + F.col("_shift")).alias("line_no"), "value"
+    return lines.join(splits, ["path", "_split"]).select("path", (F.col("_row") + F.col("_shift")).alias("line_no"), "value")
+
+
+def read_text_dump(spark: SparkSession, path_glob: str, site: str, dump: str) -> DataFrame:
+    """Delivered XML files of one site and dump as a line table; ``file`` holds the path of each file."""
+    return numbered_lines(spark.read.text(path_glob)).select(
+        F.lit(site).alias("site"), F.lit(dump).alias("dump"), F.col("path").alias("file"), "line_no", "value"
     )
 
 

@@ -255,15 +255,11 @@ def test_versions_and_merge_report(spark, small_root):
 
 
 def test_embedding_model_is_kept_for_reuse(spark, small_root, tmp_path):
-    spark.conf.set(tags.MODEL_ROOT_CONF, str(tmp_path / "models"))
-    try:
-        first = tags.similar_tags_job(spark, small_root, tag="r").collect()
-        assert (tmp_path / "models" / "tag_embeddings" / "metadata").exists()
-        again = tags.similar_tags_job(spark, small_root, tag="r").collect()
-    finally:
-        spark.conf.unset(tags.MODEL_ROOT_CONF)
-    assert first == again
+    folder = str(tmp_path / "tag_embeddings")
+    first = tags.similar_tags_job(spark, small_root, tag="r", model_path=folder).collect()
+    assert (tmp_path / "tag_embeddings" / "metadata").exists()
+    assert tags.similar_tags_job(spark, small_root, tag="r", model_path=folder).collect() == first
     sims = [r.similarity for r in first]
     assert sims == sorted(sims, reverse=True) and all(-1.0 <= s <= 1.0 for s in sims)
-    vocab = {r.tag for r in tags.tag_embeddings_job(spark, small_root).collect()}
+    vocab = {r.tag for r in tags.tag_embeddings_job(spark, small_root, folder).collect()}
     assert "r" not in {r.word for r in first} and {r.word for r in first} <= vocab
