@@ -6,19 +6,53 @@ from pyspark.sql import functions as F
 
 from forumlens.plans import classify, cohorts, history, ingest, tags
 from forumlens.plans.dump import Dump
+from forumlens.sources.keyed import KeyedTable
 
 
 def test_merging_a_dump_twice_changes_nothing(spark, small_root, tmp_path):
-    records, table = history.dump_records(Dump(spark, small_root).lines("users"), "users"), str(tmp_path / "users")
+    records = history.dump_records(Dump(spark, small_root).lines("users"), "users")
+    table = KeyedTable(spark, str(tmp_path / "users"), records.schema, span=100)
     dumps = sorted(r[0] for r in records.select("dump").distinct().collect())
-    for dump in [*dumps, dumps[0], dumps[-1]]:
-        merged = history.merge_dump(records, dump, table)
-    counts = history.merge_counts(merged).collect()
+    counts = [history.merge_dump(records, dump, table) for dump in dumps]
     assert counts == history.upsert_user_dumps_job(spark, small_root).collect()
-    current, want = history.merged_records(merged), ingest.typed_table(spark, small_root, "users")
-    current = current.select(*want.columns)
-    assert current.exceptAll(want).isEmpty() and want.exceptAll(current).isEmpty()
-    assert counts[-1].n_total == want.count()
+    want = ingest.typed_table(spark, small_root, "users")
+    for dump in [None, dumps[0], dumps[-1]]:
+        if dump:
+            again = history.merge_dump(records, dump, table)
+            assert (again.n_inserted, again.n_total) == (0, counts[-1].n_total)
+        current = table.read().select(*want.columns)
+        assert current.exceptAll(want).isEmpty() and want.exceptAll(current).isEmpty()
+    assert counts[-1].n_total == want.count() == want.select("id").distinct().count()
+
+
+def test_a_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "id long, n long")
+
+    def folders():
+        return sorted((p.parent.name[:14], p.name) for p in (tmp_path / "t").glob("v=*/bucket=*"))
+
+    table = KeyedTable(spark, str(tmp_path / "t"), "id long, n long", order=("n",), span=10)
+    assert table.read().collect() == []
+    table.merge(rows((1, 1), (5, 1), (25, 1), (-3, 1), (None, 1)), 0)
+    table.merge(rows((5, 2), (5, 0), (7, 2)), 1)
+    assert folders() == [("v=000000000000", f"bucket={b}") for b in (-1, 0, 2)] + [("v=000000000001", "bucket=0")]
+    want = [(-3, 1), (1, 1), (5, 2), (7, 2), (25, 1)]
+    assert sorted(map(tuple, table.read().collect())) == want
+    # A stop halfway leaves a version without its mark of completion, which is not read; the merge is then repeated.
+    half = tmp_path / "t" / "v=000000000002-half" / "bucket=0"
+    half.mkdir(parents=True)
+    rows((1, 99)).coalesce(1).write.parquet(str(half / "part"))
+    assert sorted(map(tuple, table.read().collect())) == want
+    other = KeyedTable(spark, str(tmp_path / "t"), "id long, n long", order=("n",), span=10)
+    for _ in range(2):
+        other.merge(rows((5, 3)), 2)
+        assert sorted(map(tuple, other.read().collect())) == [(-3, 1), (1, 1), (5, 3), (7, 2), (25, 1)]
+    # An object removes only versions that it wrote itself.
+    other.merge(rows((5, 4)), 3)
+    other.merge(rows((5, 5)), 4)
+    held = [version for version, bucket in folders() if bucket == "bucket=0"]
+    assert held[:2] == ["v=000000000000", "v=000000000001"] and held[-2:] == ["v=000000000003", "v=000000000004"]
 
 
 def test_late_posts_and_versions_against_plain_python(spark, small_root):
