@@ -39,11 +39,10 @@ MAX_DF = 0.98
 TERM_PATTERN = "[\\p{L}\\p{N}_]{2,}"
 THRESHOLD = 0.5
 FOLDS = 5
+TUNING_REPORT = "num_features int, reg_param double, mean_auc double, is_best boolean"
 GRID_FEATURES = (100, 1000)
 GRID_REG = (0.1, 0.01)
 
-_VECTOR_JSON = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 @dataclass
 class Prepared:
@@ -99,9 +98,14 @@ def _questions(spark: SparkSession, root: str) -> Prepared:
 
 
 def _prepared(spark: SparkSession, root: str) -> Prepared:
-    """Prepared questions as written tables: every fitting pass and fold reads them again."""
+    """Prepared questions, those for training as a written table: every fitting pass and fold reads them again."""
     prep = _questions(spark, root)
-    return Prepared(train=kept(prep.train, "training-questions"), test=kept(prep.test, "test-questions"), top=prep.top)
+    return Prepared(train=kept(prep.train, "training-questions"), test=prep.test, top=prep.top)
+
+
+def _unlearned(prep: Prepared) -> DataFrame | None:
+    """Label 0 for every test question when there is nothing to learn from, else None."""
+    return prep.test.select("id", F.lit(0).alias("prediction")).orderBy("id") if prep.train.isEmpty() else None
 
 
 def top_tag_labels_job(spark: SparkSession, root: str) -> DataFrame:
@@ -194,6 +198,8 @@ def score_tfidf_linear(fitted, questions: DataFrame) -> DataFrame:
 def top_tag_tfidf_linear_job(spark: SparkSession, root: str) -> DataFrame:
     """Predicted top-tag label per test question from TF-IDF and least squares, by id."""
     prep = _prepared(spark, root)
+    if (unlearned := _unlearned(prep)) is not None:
+        return unlearned
     scored = score_tfidf_linear(fit_tfidf_linear(prep.train), prep.test)
     return scored.select("id", (F.col("prediction") > THRESHOLD).cast("int").alias("prediction")).orderBy("id")
 
@@ -209,10 +215,8 @@ def hashing_stages(num_features: int = NUM_FEATURES) -> list:
 
 def sparse_entries(df: DataFrame, vector_col: str) -> DataFrame:
     """Adds ``_indices`` and ``_values`` arrays read from a sparse ML vector column."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_JSON)
-    return df.withColumn("_v", parsed).withColumn("_indices", F.col("_v.v.indices")).withColumn(
-        "_values", F.col("_v.v.values")
-    ).drop("_v")
+    vector = F.unwrap_udt(vector_col)
+    return df.withColumns({"_indices": vector["indices"], "_values": vector["values"]})
 
 
 def hashed_term_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +247,8 @@ def _as_double_label(train: DataFrame) -> DataFrame:
 def top_tag_logistic_job(spark: SparkSession, root: str) -> DataFrame:
     """Predicted top-tag label per test question from hashed counts and logistic regression."""
     prep = _prepared(spark, root)
+    if (unlearned := _unlearned(prep)) is not None:
+        return unlearned
     model = logistic_pipeline().fit(_as_double_label(prep.train))
     return model.transform(prep.test).select("id", F.col("prediction").cast("int").alias("prediction")).orderBy("id")
 
@@ -270,7 +276,7 @@ def tuning_report(spark: SparkSession, cv_model, grid, hashing, lr) -> DataFrame
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = [(int(p[hashing.numFeatures]), float(p[lr.regParam]), float(m), i == best)
             for i, (p, m) in enumerate(zip(grid, metrics))]
-    return spark.createDataFrame(rows, "num_features int, reg_param double, mean_auc double, is_best boolean")
+    return spark.createDataFrame(rows, TUNING_REPORT)
 
 
 def tuned_model(train: DataFrame, folder: str) -> tuple[PipelineModel, DataFrame]:
@@ -293,13 +299,19 @@ def tuning_report_job(spark: SparkSession, root: str, folder: str | None = None)
     """Mean cross-validated area under ROC per grid point, with the winner marked.
 
     Here and in the jobs below, ``folder`` names a fit that ``tuned_model`` keeps; a new one by default.
+    Without training questions there is no row.
     """
-    return tuned_model(_prepared(spark, root).train, folder or fresh_folder(spark, "tuned-classifier"))[1]
+    train = _prepared(spark, root).train
+    if train.isEmpty():
+        return spark.createDataFrame([], TUNING_REPORT)
+    return tuned_model(train, folder or fresh_folder(spark, "tuned-classifier"))[1]
 
 
 def top_tag_tuned_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Predicted top-tag label per test question from the cross-validated logistic model."""
     prep = _prepared(spark, root)
+    if (unlearned := _unlearned(prep)) is not None:
+        return unlearned
     model, _ = tuned_model(prep.train, folder or fresh_folder(spark, "tuned-classifier"))
     return model.transform(prep.test).select(
         "id", F.col("prediction").cast("int").alias("prediction")
@@ -313,9 +325,11 @@ def _auc(scored: DataFrame, score_col: str) -> float:
 
 
 def holdout_auc_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Area under ROC of each classifier on the tagged test questions (ties count half)."""
+    """Area under ROC of each classifier on the tagged test questions (ties count half); no row without any to learn from or test."""
     prep = _prepared(spark, root)
-    test = label_by_tags(prep.test.where(F.col("tag_list").isNotNull()), prep.top)
+    test = kept(label_by_tags(prep.test.where(F.col("tag_list").isNotNull()), prep.top), "test-questions")
+    if prep.train.isEmpty() or test.isEmpty():
+        return spark.createDataFrame([], "model string, n_test bigint, n_positive bigint, auc double")
     counts = test.agg(F.count(F.lit(1)).alias("n_test"), F.sum("label").cast("bigint").alias("n_positive")).first()
     linear = score_tfidf_linear(fit_tfidf_linear(prep.train), test)
     logistic = logistic_pipeline().fit(_as_double_label(prep.train)).transform(test)

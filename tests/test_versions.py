@@ -118,3 +118,10 @@ def test_no_frequent_tag_gives_no_neighbours(spark, line_root):
     row = '<row Id="1" PostTypeId="1" OwnerUserId="2" CreationDate="2014-01-01T00:00:00.000" Tags="&lt;a&gt;" />'
     root = line_root({"post_rows": [("stats", "2016-03-01", "Posts.xml", 1, row)]})
     assert tags.similar_tags_job(spark, root).isEmpty() and tags.tag_neighbours_all_job(spark, root).isEmpty()
+
+
+def test_empty_line_tables_give_empty_results(spark, line_root):
+    root = line_root({"tagged_rows": [], "post_rows": [], "user_rows": []})
+    for job in (classify.top_tag_logistic_job, classify.top_tag_tfidf_linear_job, classify.top_tag_tuned_job, classify.tuning_report_job,
+                classify.holdout_auc_job, history.upsert_post_dumps_job, history.upsert_user_dumps_job):
+        assert job(spark, root).collect() == []
