@@ -2,9 +2,9 @@
 
 A page is parsed into a tree without the parts that are never content. Each node
 gets its characters per tag, scaled down by the links among them. The node whose
-children have the highest sum of densities holds the text. What stands beside the
-way from it up to the body belongs to the text too if it is at least as dense as
-the thinnest node on that way.
+children have the highest sum of densities holds the text. Of what stands beside the
+way from it up to the body, lists of links are left out, unless they are at least as
+dense as the thinnest node on that way: a short closing paragraph is text, a menu isn't.
 """
 
 from __future__ import annotations
@@ -47,10 +47,9 @@ AROUND = re.compile(
 )
 ROLES = {*"navigation banner contentinfo complementary search alert alertdialog dialog form menu menubar toolbar".split()}
 ARTICLES = {"article", "main"}
-#: On a page without these, an element with more than this share of the text is no part around the content, whatever its name...
-MOST = 0.5
-#: ... but comments can well be longer than what they are about.
-COMMENTS, MOST_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus\w*|repl(?:y|ies)|respond)(?:$|[\s_-])"), 0.9
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus\w*|repl(?:y|ies)|respond)(?:$|[\s_-])")
+#: Text is a site's name or slogan unless it has so many words or stands in a paragraph or heading.
+RUNNING_WORDS, WRITTEN = 10, {"p", "h1", "h2", "h3"}
 
 
 class Page:
@@ -63,8 +62,8 @@ class Page:
         self._open, self._names = [0], Counter(["body"])
         self._left_out = 0  # open elements from the outermost left-out one on
         self._articles: dict[str, int] = {}  # the first main element, and the first article in it or else on the page
-        #: Nodes whose class or id marks them as around the content, and the share of the text at most that they then have.
-        self._named: dict[int, float] = {}
+        #: Nodes whose class or id marks them as around the content, and whether as comments.
+        self._named: dict[int, bool] = {}
         at = 0
         while (found := MARKUP.search(html, at)) is not None:
             self._text(html[at : found.start()])
@@ -125,30 +124,42 @@ class Page:
             return True
         names = [given.get(key, "") for key in ("class", "id")]
         if any(map(AROUND.search, names)):
-            self._named[node] = MOST_COMMENTS if any(map(COMMENTS.search, names)) else MOST
+            self._named[node] = any(map(COMMENTS.search, names))
         return False
 
     def _leave_out_named(self) -> None:
-        """Drop the text of elements named as around the content, but not of those that hold it.
+        """Drop the text of elements named as around the content, whatever its length, but not of those that hold it.
 
-        These have the page's main element or first article in them or, on a page
-        without either, most of its text. Later articles can be comments or teasers.
+        These have the page's main element or first article in them; later articles can be
+        comments or teasers. If all running text of a page lies within such elements, the
+        ones around the least enclosed of it are wrappers with a layout's name, and comments
+        come last.
         """
-        chars = [0] * len(self.tags)
-        for node, text in self.texts:
-            if text:
-                chars[node] += len("".join(text.split()))
-        for node in range(len(chars) - 1, 0, -1):
-            chars[self.parents[node]] += chars[node]
         holders = set()
         for node in self._articles.values():
             while node > 0:
                 holders.add(node)
                 node = self.parents[node]
-        dropped = {node for node, most in self._named.items() if node not in holders and (holders or chars[node] <= most * chars[0])}
-        out = [False] * len(chars)
-        for node in range(1, len(chars)):
-            out[node] = node in dropped or out[self.parents[node]]
+        around = {node: 1 + len(self.tags) * comments for node, comments in self._named.items() if node not in holders}
+        depth, in_link, is_written = ([x] * len(self.tags) for x in (0, False, False))
+        for node in range(1, len(self.tags)):
+            parent, tag = self.parents[node], self.tags[node]
+            depth[node] = depth[parent] + around.get(node, 0)
+            in_link[node] = in_link[parent] or tag == "a"
+            is_written[node] = is_written[parent] or tag in WRITTEN
+        running = [
+            node for node, text in self.texts if text and text.strip() and not in_link[node]
+            and (is_written[node] or len(text.split(None, RUNNING_WORDS)) >= RUNNING_WORDS)
+        ]
+        least = min((depth[node] for node in running), default=0)
+        if least and not holders:
+            for node in {node for node in running if depth[node] == least}:
+                while node > 0:
+                    around.pop(node, None)
+                    node = self.parents[node]
+        out = [False] * len(self.tags)
+        for node in range(1, len(out)):
+            out[node] = node in around or out[self.parents[node]]
         self.texts = [(node, text) for node, text in self.texts if text is None or not out[node]]
 
     def _pop(self) -> None:
@@ -177,8 +188,8 @@ class Page:
         else:
             self._close({name}, set())
 
-    def densities(self) -> list[float]:
-        """Composite text density of every node."""
+    def densities(self) -> tuple[list[float], list[bool]]:
+        """Composite text density of every node, and whether more than half of its text are links."""
         n = len(self.tags)
         chars, tags, linked, links = [0] * n, [0] * n, [0] * n, [0] * n
         in_link = [False] * n
@@ -200,11 +211,11 @@ class Page:
             t, lt = max(t, 1), max(lt, 1)
             base = log(c * lc / max(c - lc, 1) + linked[0] * c / max(chars[0], 1) + e)
             found.append(c / t * max(log(max(c * t / (max(lc, 1) * lt), 1)), 0) / base)
-        return found
+        return found, [2 * lc > c for c, lc in zip(chars, linked)]
 
-    def content(self) -> set[int]:
-        """The nodes at the top of the main text."""
-        density = self.densities()
+    def beside_text(self) -> set[int]:
+        """The blocks at the top of what isn't main text."""
+        density, mostly_links = self.densities()
         sums = [0.0] * len(density)
         for node in range(1, len(density)):
             sums[self.parents[node]] += density[node]
@@ -212,21 +223,20 @@ class Page:
         path = [best]
         while path[-1]:
             path.append(self.parents[path[-1]])
-        articles = [node for node in path if self.tags[node] in ARTICLES]
-        if articles:
-            # The page itself says where the text that holds the densest part begins and ends.
-            return {articles[0]}
         threshold = min(density[node] for node in path)
-        above = {*path[1:]}
-        beside = {n for n in range(1, len(density)) if self.parents[n] in above and density[n] >= threshold and density[n] > 0}
-        return beside | {best}
+        above, way = {*path[1:], 0}, {*path}
+        return {
+            node for node in range(1, len(density))
+            if self.parents[node] in above and node not in way and self.tags[node] in BLOCKS
+            and mostly_links[node] and density[node] < threshold
+        }
 
     def main_text(self) -> str:
         """Blocks of the main text in page order, one a line, white space in them made single spaces."""
-        top = self.content()
-        chosen = [False] * len(self.tags)
-        for node, parent in enumerate(self.parents):
-            chosen[node] = node in top or parent >= 0 and chosen[parent]
+        beside = self.beside_text()
+        chosen = [True] * len(self.tags)
+        for node in range(1, len(chosen)):
+            chosen[node] = node not in beside and chosen[self.parents[node]]
         blocks, block = [], []
         for node, text in [*self.texts, (0, None)]:
             if text is None:
@@ -242,7 +252,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is empty for a null or empty page and for one without content. Broken
     and cut-off markup is read as far as it goes. Repeated rows and null ids come out
-    as they went in; other columns are ignored.
+    as they went in, an empty table gives no rows, and other columns are ignored.
     """
 
     def make():
