@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm.batches import ROWS, documents, map_batches
+from forumlens.llm.batches import bounded, documents, map_batches
 from forumlens.llm.sampling import held_out, labelled_samples
 
 ORDER = 3
@@ -29,8 +29,10 @@ UNKNOWN = "und"
 FIT_TEXTS, CALIBRATION_TEXTS = 2000, 400
 #: A text is rejected when its cross-entropy is over MARGIN times what 99% of its language's texts have...
 MARGIN = 2.0
-#: ... and it has so many letters and spaces that this can't be chance.
-LEAST_LETTERS = 40
+#: ... and, since a few letters can be far from usual by chance, by WIDENING / (letters and spaces) more.
+WIDENING = 6.0
+#: Code points scored at a time.
+SCORED = 400_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,7 +85,24 @@ class LanguageModels:
     limits: np.ndarray
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per letter under each language, and the number of letters and spaces scored."""
+        """Cross-entropy per letter under each language, and the number of letters and spaces scored.
+
+        Long texts are scored in parts, and so are many texts together.
+        """
+        parts = [(i, text[at:at + SCORED]) for i, text in enumerate(texts) for at in range(0, max(len(text), 1), SCORED)]
+        sums, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        while parts:
+            sizes = np.cumsum([len(text) for _, text in parts])
+            n = max(1, int(np.searchsorted(sizes, SCORED, "right")))
+            owners, group = zip(*parts[:n])
+            of_group, count = self._scores(list(group))
+            np.add.at(sums, list(owners), of_group)
+            np.add.at(counts, list(owners), count)
+            parts = parts[n:]
+        return sums / np.maximum(counts, 1)[:, None], counts
+
+    def _scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Sums of the negative log estimates of each text's letters, and their number."""
         points, owner, place = letters(texts)
         order = len(self.estimates)
         hashes = sequence_hashes(points, order)
@@ -104,7 +123,7 @@ class LanguageModels:
         count = np.bincount(owner[place > 0], minlength=len(texts))
         sums = np.stack([np.bincount(owner, column, len(texts)) for column in scores.T], axis=1)
         # A text without letters is one space after another.
-        return -sums / np.maximum(count, 1)[:, None], np.where(count > 1, count, 0)
+        return -sums * (count > 1)[:, None], np.where(count > 1, count, 0)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The likeliest language, its probability and whether the text is rejected."""
@@ -112,7 +131,7 @@ class LanguageModels:
         best = entropy.argmin(axis=1)
         least = entropy.min(axis=1)
         share = 1 / np.exp(np.maximum(-700, (least[:, None] - entropy) * count[:, None])).sum(axis=1)
-        rejected = (count == 0) | (count >= LEAST_LETTERS) & (least > self.limits[best])
+        rejected = (count == 0) | (least > self.limits[best] + WIDENING / np.maximum(count, 1))
         known = [self.languages[i] if n else UNKNOWN for i, n in zip(best, count)]
         return known, np.where(count > 0, share, 0.0), rejected
 
@@ -237,8 +256,7 @@ def keep_known_languages(docs: DataFrame, models: LanguageModels | None) -> Data
 
     def keep(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
+            for part in bounded(batch):
                 yield part.filter(pa.array(~models.predict(part.column(at).to_pylist())[2]))
 
     return docs.mapInArrow(keep, docs.schema)
