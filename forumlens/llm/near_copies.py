@@ -10,11 +10,13 @@ tables they share, which is likely what a group was copied from. Only where a ta
 still holds texts of different components are those compared with each other, so a
 large group of near copies costs about one comparison for each text. A bitmap of each
 set bounds what two sets can share, so pairs that can't reach the similarity are
-dropped inside the join, before their sets are read.
+dropped inside the join, before their sets are read. For what is left of the large sets,
+a second bitmap that grows with the set decides likewise.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +35,9 @@ SIDE, MINIMA = 10, 3
 SIMILARITY = 80
 #: 64-bit words in a set's bitmap.
 BITMAP = 16
+#: Bytes of text whose words are hashed at a time.
+HASHED = 1 << 20
+SPACE = re.compile(rb"[ \t\n\x0b\x0c\r]")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -47,7 +52,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, A-Z lower-cased, words apart by ASCII white space."""
-    data = np.frombuffer(b" " + text.encode("utf-8", "surrogatepass").lower() + b" ", np.uint8)
+    data, at, parts = b" " + text.encode("utf-8", "surrogatepass").lower() + b" ", 0, []
+    while at < len(data) - 1:
+        # Each part begins and ends with white space; a longer word makes its part longer.
+        end = SPACE.search(data, min(at + HASHED, len(data) - 1)).start()
+        parts.append(_word_hashes(np.frombuffer(data, np.uint8, end + 1 - at, at)))
+        at = end
+    return np.concatenate(parts)
+
+
+def _word_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes of the words between the white space at both ends of ``data``."""
     space = IS_SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
@@ -103,6 +118,21 @@ def parity_bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def sized_bitmap(found: np.ndarray) -> bytes:
+    """As ``parity_bitmap``, with a bit or more for each shingle."""
+    size = max(64 * BITMAP, 1 << len(found).bit_length())
+    odd = np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def bits_apart(one: bytes, other: bytes) -> int:
+    """Bits in which two bitmaps differ; the longer one is folded first, which keeps parity."""
+    a, b = (np.frombuffer(bits, np.uint8) for bits in (one, other))
+    least = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, least), axis=0) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def near_copies(docs: DataFrame, words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
     """The group of every row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -155,11 +185,15 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, similarity: int) -> Da
     shared = kept(shared.drop("size").join(met, "node"), "ranked-keys")
 
     def gather():
-        return lambda ids, texts: (ids, [shingles(text, words).tobytes() for text in texts])
+        def gathered(ids, texts):
+            found = [shingles(text, words) for text in texts]
+            return ids, [x.tobytes() for x in found], [len(x) for x in found], [sized_bitmap(x) for x in found]
+
+        return gathered
 
     wanted = shared.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = kept(map_batches(texts.join(wanted, "doc_id"), gather, "node long, found binary"), "candidate-sets")
+    sets = kept(map_batches(texts.join(wanted, "doc_id"), gather, "node long, found binary, n long, bits binary"), "candidate-sets")
 
     def compare():
         def alike(a, b, left, right):
@@ -170,6 +204,19 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, similarity: int) -> Da
 
         return alike
 
+    def sift():
+        def near(a, b, n_a, n_b, bits_a, bits_b):
+            most = [(100 - similarity) * (x + y) for x, y in zip(n_a, n_b)]
+            return a, b, [(100 + similarity) * bits_apart(x, y) <= m for x, y, m in zip(bits_a, bits_b, most)]
+
+        return near
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        """The pairs that the bitmaps by size don't rule out; those take a 64th of the room of the sets."""
+        one, other = (sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab")
+        both = pairs.join(one, "a").join(other, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+        return map_batches(both, sift, "a long, b long, near boolean").where("near").select("a", "b")
+
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         one, other = (sets.select(F.col("node").alias(c), F.col("found").alias(f"of_{c}")) for c in "ab")
         both = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b")
@@ -193,7 +240,7 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, similarity: int) -> Da
         f"and {100 + similarity} * ({apart}) <= {100 - similarity} * (n_a + n_b)"
     )
     others = a.join(b, "key").where(near).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    return links.unionByName(linked(others, "links-to-others"))
+    return links.unionByName(linked(promising(others), "links-to-others"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5) -> DataFrame:
