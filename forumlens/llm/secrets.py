@@ -24,11 +24,12 @@ ASSIGNED = re.compile(
 ASSIGNED_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: A byte string with "0" for each hexadecimal digit in lower case shows whether a long run exists.
 HEX_DIGITS = bytes(48 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
-#: Kind, a string that each match holds, pattern. Listed after the kinds assign, access and hex.
+#: Kind, a string that each match holds, pattern. A jwt starts only where a run of its characters starts: long runs are read once.
+#: Listed after the kinds assign, access and hex.
 MORE_KINDS = (
     ("github", "gh", re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}")),
     ("slack", "xox", re.compile(r"xox[abprs]-[A-Za-z0-9-]{10,}")),
-    ("jwt", "eyJ", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
+    ("jwt", "eyJ", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
     ("private_key", "PRIVATE KEY-----", re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*")),
 )
 KINDS = ("assign", "access", "hex", *(kind for kind, _, _ in MORE_KINDS))
