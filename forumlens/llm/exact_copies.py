@@ -74,10 +74,9 @@ def copy_groups(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     rows = kept(_digests(docs).select("digest", "place"), "digests")
     frequent = F.broadcast(_frequent_groups(rows, slots))
     settled = rows.join(frequent, "digest")
-    group = Window.partitionBy("digest")
-    others = rows.join(frequent, "digest", "left_anti").select(
-        "digest", "place", F.min("place").over(group).alias("first"), F.count(F.lit(1)).over(group).alias("group_size")
-    )
+    # Groups are summed up where they are read, so none of them is gathered.
+    others = rows.join(frequent, "digest", "left_anti")
+    others = others.join(others.groupBy("digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("group_size")), "digest")
     return settled.unionByName(others).select(
         F.col("place.doc_id"),
         F.col("first.doc_id").alias("keep_id"),
