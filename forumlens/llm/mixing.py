@@ -104,11 +104,13 @@ def _cycled(sources: Iterable[str | None], weights: tuple) -> dict:
     return {source: weights[i % len(weights)] for i, source in enumerate(sorted(sources, key=_order))}
 
 
-def mix(docs: DataFrame, weights: tuple = WEIGHTS, seed: int = SEED, passes: int = PASSES) -> tuple[DataFrame, DataFrame]:
+def mix(
+    docs: DataFrame, weights: tuple = WEIGHTS, seed: int = SEED, passes: int = PASSES, members: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Decide how often each row of ``docs`` is taken.
 
-    ``docs`` has ``doc_id``, ``text`` and either ``source`` or ``sources``, an array
-    of all sources that carry the document. Returns the rows as ``row`` (a struct
+    ``docs`` has ``doc_id``, ``text`` and either ``source`` or, where ``members`` names
+    it, a column with an array of all sources that carry the document. Returns the rows as ``row`` (a struct
     of all their columns) with ``pattern``, ``size`` (words; a null text has none)
     and ``times``; and the sources with ``source``, ``source_size`` and ``target``.
 
@@ -117,10 +119,10 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, seed: int = SEED, passes: int
     left together. Reruns agree.
     """
     spark = docs.sparkSession
-    members = F.array_sort(F.array_distinct("sources")) if "sources" in docs.columns else F.array("source")
+    pattern = F.array_sort(F.array_distinct(members)) if members else F.array("source")
     rows = docs.select(
         F.struct("*").alias("row"),
-        members.cast("array<string>").alias("pattern"),
+        pattern.cast("array<string>").alias("pattern"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - PLACE_BITS).alias("place"),
     )

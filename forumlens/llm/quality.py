@@ -25,7 +25,7 @@ from forumlens.sources.shared import kept
 FIT_TEXTS = 5000
 #: A rule must be right for this share of the texts it drops, on texts it was not grown on, and drop so many.
 LEAST_PRECISION, LEAST_DROPPED = 0.9, 5
-MOST_RULES, MOST_CONDITIONS, THRESHOLDS = 12, 4, 40
+THRESHOLDS = 40
 COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals n_marks".split()
 #: What rules look at, as Spark expressions over the counts.
 FEATURES = {
@@ -107,7 +107,7 @@ def _right(rule: Rule, rows: pd.DataFrame) -> tuple[int, int]:
 def _grow(rows: pd.DataFrame) -> Rule:
     """Add the condition that gains most information about bad texts until only those are left."""
     rule: Rule = ()
-    while len(rule) < MOST_CONDITIONS:
+    while True:
         bad = rows["bad"].to_numpy()
         if bad.all() or not bad.any():
             break
@@ -128,9 +128,9 @@ def _grow(rows: pd.DataFrame) -> Rule:
 
 
 def learn_rules(rows: pd.DataFrame) -> list[Rule]:
-    """The decision list for rows with the columns of ``FEATURES``, ``bad`` (boolean) and ``prune`` (boolean)."""
+    """The decision list, up to the last rule worth adding, for rows with the columns of ``FEATURES``, ``bad`` (boolean) and ``prune`` (boolean)."""
     rules: list[Rule] = []
-    while len(rules) < MOST_RULES:
+    while True:
         growing, pruning = rows[~rows["prune"]], rows[rows["prune"]]
         rule = _grow(growing)
 
