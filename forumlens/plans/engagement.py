@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumlens.functions.columns import elapsed_seconds, month_of, whole_days
+from forumlens.functions.columns import SECONDS_PER_DAY, elapsed_seconds, month_of, whole_days
 from forumlens.operators.ranking import positions_within
 from forumlens.plans.dump import Dump
 
 STATS = ("stats",)
+#: When the last dump was delivered: questions without an answer had waited until then.
+END = "2016-06-01"
 
 
 # -- favorites against score ------------------------------------------------------
@@ -233,6 +235,33 @@ def first_answer_delay_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def answer_wait_curve(posts: DataFrame, end: str = END) -> DataFrame:
+    """Per site and day, the estimated share of questions that still wait for an answer after so many days.
+
+    Questions without an answer count as waiting up to ``end`` (Kaplan-Meier estimate), so
+    recent ones don't pass for unanswered. There is a row for each day on which a question was answered.
+    """
+    posts = posts.where(F.col("creation_date").isNotNull())
+    first = posts.where((F.col("post_type_id") == 2) & F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("id")).agg(
+        F.min("creation_date").alias("answered_at")
+    )
+    questions = posts.where(F.col("post_type_id") == 1).join(first, "id", "left")
+    until = F.coalesce("answered_at", F.lit(end).cast("timestamp_ntz"))
+    day = F.greatest(F.floor(elapsed_seconds(F.col("creation_date"), until) / SECONDS_PER_DAY), F.lit(0).cast("long"))
+    days = questions.groupBy("site", day.alias("day")).agg(F.count("answered_at").alias("answered"), F.count(F.lit(1)).alias("_n"))
+    # From here on there is at most a row for each site and day since the site began.
+    later = Window.partitionBy("site").orderBy(F.desc("day"))
+    so_far = Window.partitionBy("site").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = days.withColumn("at_risk", F.sum("_n").over(later)).where(F.col("answered") > 0)
+    return at_risk.select(
+        "site", "day", "at_risk", "answered", F.product(1 - F.col("answered") / F.col("at_risk")).over(so_far).alias("share_waiting")
+    )
+
+
+def answer_wait_curve_job(spark: SparkSession, root: str) -> DataFrame:
+    return answer_wait_curve(Dump(spark, root).posts(["post_type_id", "parent_id", "creation_date"]))
+
+
 def accepted_answer_delay_job(spark: SparkSession, root: str) -> DataFrame:
     """Seconds from each question to its accepted answer, and whether that answer came first."""
     posts = Dump(spark, root).posts(["post_type_id", "parent_id", "accepted_answer_id", "creation_date"])
@@ -433,3 +462,14 @@ WITH q AS (
 SELECT site, tag, count(*) AS questions, count_if(accepted) AS accepted, count_if(accepted) / count(*) AS share
 FROM q GROUP BY 1, 2
 """
+
+ANSWER_WAIT_CURVE_SQL = f"""
+WITH q AS (
+  SELECT q.site, a.seconds IS NOT NULL AS done, greatest(0, CAST(floor(coalesce(a.seconds,
+    epoch(TIMESTAMP '2016-06-01') - floor(epoch(q.creation_date))) / 86400) AS BIGINT)) AS day
+  FROM posts q LEFT JOIN ({FIRST_ANSWER_DELAY_SQL}) a ON a.question_id = q.id WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL),
+d AS (SELECT site, day, (SELECT count(*) FROM q r WHERE r.site = q.site AND r.day >= q.day) AS at_risk, count(*) AS answered
+      FROM q WHERE done GROUP BY 1, 2)
+SELECT site, day, at_risk, answered, (SELECT product(1 - e.answered / e.at_risk) FROM d e WHERE e.site = d.site AND e.day <= d.day) AS share_waiting
+FROM d
+"""

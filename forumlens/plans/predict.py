@@ -11,11 +11,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import SECONDS_PER_DAY, elapsed_seconds
-from forumlens.plans.cohorts import PERIOD_DAYS, WINDOW_END_DAYS, WINDOW_START_DAYS, veteran_flags
+from forumlens.plans.cohorts import WINDOW_END_DAYS, WINDOW_START_DAYS, acts_since_joining, veteran_flags
 from forumlens.plans.dump import Dump
 from forumlens.sources.shared import fresh_folder, kept, written
 
@@ -34,27 +34,18 @@ FEATURES = (
 def early_activity(accounts: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """``user_id``, ``kind`` and ``day`` (since joining) of what each account did in its first hundred days.
 
-    ``accounts`` has ``user_id`` and ``joined``. Acts meet accounts by user and ten-day
-    period, so the later acts of a busy account are never gathered. Of the acts dated
-    before the account, one of each kind counts, on the first day.
+    ``accounts`` has ``user_id`` and ``joined``. Of the acts dated before the account,
+    one of each kind counts, on the first day.
     """
     kind = F.when(F.col("post_type_id") == 1, "question").when(F.col("post_type_id") == 2, "answer").otherwise("other")
     acts = posts.select(F.col("owner_user_id").alias("user_id"), "creation_date", kind.alias("kind")).union(
         comments.select("user_id", "creation_date", F.lit("comment"))
     ).where(F.col("user_id").isNotNull() & F.col("creation_date").isNotNull())
 
-    def period(date: Column) -> Column:
-        return F.floor(F.unix_date(date) / PERIOD_DAYS)
-
-    joined = F.to_date("joined")
-    spans = accounts.select(
-        "user_id", "joined", F.explode(F.sequence(period(joined), period(F.date_add(joined, WINDOW_START_DAYS)))).alias("period")
-    )
-    seconds = elapsed_seconds(F.col("joined"), F.col("creation_date"))
-    after = acts.withColumn("period", period(F.to_date("creation_date"))).join(spans, ["user_id", "period"]).where(
-        seconds.between(0, WINDOW_START_DAYS * SECONDS_PER_DAY - 1))
-    first = acts.groupBy("user_id", "kind").agg(F.min("creation_date").alias("creation_date")).join(accounts, "user_id").where(seconds < 0)
-    return after.select("user_id", "kind", F.floor(seconds / SECONDS_PER_DAY).alias("day")).union(
+    after = acts_since_joining(accounts, acts, WINDOW_START_DAYS)
+    first = acts.groupBy("user_id", "kind").agg(F.min("creation_date").alias("creation_date")).join(accounts, "user_id").where(
+        elapsed_seconds(F.col("joined"), F.col("creation_date")) < 0)
+    return after.select("user_id", "kind", F.floor(F.col("seconds") / SECONDS_PER_DAY).alias("day")).union(
         first.select("user_id", "kind", F.lit(0).cast("long"))
     )
 
