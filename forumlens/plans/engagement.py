@@ -473,3 +473,11 @@ d AS (SELECT site, day, (SELECT count(*) FROM q r WHERE r.site = q.site AND r.da
 SELECT site, day, at_risk, answered, (SELECT product(1 - e.answered / e.at_risk) FROM d e WHERE e.site = d.site AND e.day <= d.day) AS share_waiting
 FROM d
 """
+
+ACCEPTED_ANSWER_DELAY_SQL = """
+SELECT q.id AS question_id, a.id AS accepted_answer_id, q.site,
+  CAST(floor(epoch(a.creation_date)) - floor(epoch(q.creation_date)) AS BIGINT) AS seconds,
+  NOT EXISTS (SELECT 1 FROM posts b WHERE b.post_type_id = 2 AND b.parent_id = q.id AND b.creation_date < a.creation_date) AS is_first
+FROM posts q JOIN posts a ON a.id = q.accepted_answer_id AND a.post_type_id = 2 AND a.creation_date IS NOT NULL
+WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL
+"""

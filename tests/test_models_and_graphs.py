@@ -219,6 +219,18 @@ def test_tag_reach_estimates(spark, small_root):
     assert all(_within(got[k], want[k]) for k in want)
 
 
+def test_favoriter_estimates(spark, small_root):
+    votes = brute.tables(small_root)["votes"]
+    votes = votes[(votes.vote_type_id == 5) & votes.user_id.notna() & votes.creation_date.notna()]
+    people, n = defaultdict(set), Counter()
+    for v in votes.itertuples():
+        people[v.site, f"{v.creation_date:%Y-%m}"].add(v.user_id)
+        n[v.site, f"{v.creation_date:%Y-%m}"] += 1
+    got = {(r.site, r.month): r for r in activity.favoriters_approx_job(spark, small_root).collect()}
+    assert {key: r.votes for key, r in got.items()} == n
+    assert all(_within(r.users_est, len(people[key])) for key, r in got.items())
+
+
 def test_score_quantiles_are_occurring_values_of_the_right_rank(spark, small_root):
     posts = brute.tables(small_root)["posts"]
     posts = posts[posts.score.notna() & posts.post_type_id.isin([1, 2])]
@@ -245,6 +257,13 @@ def test_versions_and_merge_report(spark, small_root):
             want.add((i, d, dumps[k + 1] if k + 1 < len(dumps) else None))
     got = {(r.id, r.dump, r.valid_to) for r in history.post_version_history_job(spark, small_root).collect()}
     assert got == want
+    users = defaultdict(dict)
+    for r in sorted(brute.typed_rows(small_root, "users"), key=lambda r: (r["file"], r["line_no"])):
+        if r["id"] is not None:
+            users[r["id"]][r["dump"]] = r["reputation"]
+    versions = history.user_versions_job(spark, small_root).collect()
+    assert {(r.id, r.dump): r.reputation for r in versions} == {(i, d): n for i, held in users.items() for d, n in held.items()}
+    assert {r.id: r.dump for r in versions if r.is_current} == {i: max(held) for i, held in users.items()}
     report = history.upsert_post_dumps_job(spark, small_root).collect()
     total = 0
     for r in report:
