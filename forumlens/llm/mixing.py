@@ -25,10 +25,12 @@ WEIGHTS = (5, 2, 1)
 #: Times that a text may be taken at most.
 PASSES = 3
 SEED = 17
-#: Hashes lie from 0 to below 2 ** PLACE_BITS; words are summed up in parts of 2 ** CELL_BITS hashes.
-PLACE_BITS, CELL_BITS = 62, 50
-#: Documents looked at one by one behind the part in which a pattern's words run out.
+#: Hashes lie from 0 to below 2 ** PLACE_BITS; words are summed up in 2 ** STEP_BITS parts of that range, then of one such part.
+PLACE_BITS, STEP_BITS = 62, 12
+#: Documents looked at one by one in the part in which a pattern's words run out, and again behind it.
 WALKED = 1000
+#: Membership patterns that the driver holds at most.
+PATTERNS = 100_000
 RANGES = "array<struct<start: long, end: long, largest: long>>"
 
 
@@ -114,8 +116,8 @@ def mix(
     of all their columns) with ``pattern``, ``size`` (words; a null text has none)
     and ``times``; and the sources with ``source``, ``source_size`` and ``target``.
 
-    The driver holds one entry for each membership pattern. A null source is a
-    source of its own and comes last. Repeated rows hash alike and are taken or
+    The driver holds one entry for each membership pattern; more than ``PATTERNS``
+    of them raise a ValueError. A null source is a source of its own and comes last. Repeated rows hash alike and are taken or
     left together. Reruns agree.
     """
     spark = docs.sparkSession
@@ -127,7 +129,10 @@ def mix(
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - PLACE_BITS).alias("place"),
     )
     narrow = kept(rows.select("pattern", "size", "place"), "mix-sizes")
-    capacity = {tuple(r["pattern"]): r["size"] for r in narrow.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
+    patterns = narrow.groupBy("pattern").agg(F.sum("size").alias("size")).limit(PATTERNS + 1).collect()
+    if len(patterns) > PATTERNS:
+        raise ValueError(f"documents lie in more than {PATTERNS} different sets of sources; merge rare sources before mixing")
+    capacity = {tuple(r["pattern"]): r["size"] for r in patterns}
     sizes: dict[str | None, int] = defaultdict(int)
     for pattern, size in capacity.items():
         for source in pattern:
@@ -150,13 +155,13 @@ def mix(
     return rows, sources
 
 
-def _walk(docs: Iterable[tuple[int, int]], start: int, end: int, largest: int, left: int) -> tuple[list[tuple], int]:
-    """Take (place, size) in order as long as they fit; the ranges taken from ``start`` to ``end``, and the words left."""
-    ranges = []
+def _walk(docs: Iterable[tuple[int, int, int]], start: int, end: int, left: int) -> tuple[list[tuple], int]:
+    """Take (place, size, words of all copies) in order as long as they fit; the ranges taken from ``start`` to ``end``, and the words left."""
+    ranges, largest = [], left
     for place, same in groupby(docs, key=lambda doc: doc[0]):
-        size = sum(size for _, size in same if size <= largest)
-        if size <= left:
-            left -= size
+        words = sum(words for _, size, words in same if size <= largest)
+        if words <= left:
+            left -= words
         else:
             ranges.append((start, place - 1, largest))
             start, largest = place + 1, left
@@ -167,52 +172,72 @@ def _pick(narrow: DataFrame, rest: Mapping[tuple, int]) -> dict[tuple, list[tupl
     """For each pattern the ranges of hashes, each with the largest size to take there, that add ``rest`` words.
 
     Each turn takes all that fits up to the part of the hash range in which the
-    words run out, goes through that part document by document, and leaves what
-    lies behind it and is no larger than the words left to the next turn.
+    words run out. A part with many documents is divided again in the next turn; a
+    small one is gone through document by document. What lies behind it and is no
+    larger than the words left is for the turns after.
     """
+    spark, parts, end_of_places = narrow.sparkSession, 2**STEP_BITS, 2**PLACE_BITS
+    widest = PLACE_BITS - STEP_BITS
     ranges: dict[tuple, list[tuple]] = {pattern: [] for pattern in rest}
-    open_ = {pattern: (0, left) for pattern, left in rest.items() if left}
+    open_ = {pattern: (0, left, widest) for pattern, left in rest.items()}
     in_order = Window.partitionBy("pattern").orderBy("cell")
 
     def make():
-        def walk(patterns, starts, lefts, befores, ends, docs):
+        def walk(patterns, starts, ends, lefts, docs):
             found = [
-                _walk(((d["place"], d["size"]) for d in part), start, end, left, left - before)
-                for start, left, before, end, part in zip(starts, lefts, befores, ends, docs)
+                _walk(((d["place"], d["size"], d["words"]) for d in part), start, end, left)
+                for start, end, left, part in zip(starts, ends, lefts, docs)
             ]
             return patterns, ends, *zip(*found)
 
         return walk
 
-    while open_:
-        state = narrow.sparkSession.createDataFrame([(list(p), *v) for p, v in open_.items()], "pattern array<string>, start long, left long")
-        fitting = (
-            narrow.join(F.broadcast(state), "pattern").where("size > 0 and size <= left and place >= start")
-            .withColumn("cell", F.shiftright("place", CELL_BITS))
-        )
+    while open_ := {pattern: state for pattern, state in open_.items() if state[1] > 0 and state[0] < end_of_places}:
+        state = spark.createDataFrame([(list(p), *v) for p, v in open_.items()], "pattern array<string>, start long, left long, bits int")
+        # The last cell holds all that lies behind the part being divided.
+        cell = F.expr(f"least(shiftright(place - start, bits), {parts})")
+        fitting = narrow.join(F.broadcast(state), "pattern").where("size > 0 and size <= left and place >= start").withColumn("cell", cell)
         cells = fitting.groupBy("pattern", "left", "cell").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
         over = cells.withColumn("through", F.sum("words").over(in_order)).where("through > left")
         behind = F.sum("docs").over(in_order) - F.first("docs").over(in_order)
-        edges = over.withColumn("behind", behind).where(F.col("behind") <= WALKED).groupBy("pattern").agg(
-            F.min("cell").alias("edge"), F.max("cell").alias("last"), F.min(F.col("through") - F.col("words")).alias("before")
-        )
-        end = F.shiftleft(F.col("last") + 1, CELL_BITS) - 1
-        parts = (
-            fitting.join(F.broadcast(edges), "pattern").where("cell between edge and last")
-            .groupBy("pattern", "start", "left", "before", end.alias("end"))
-            .agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("docs"))
+        edges = over.withColumn("behind", behind).groupBy("pattern").agg(
+            F.min("cell").alias("edge"),
+            F.max(F.when((F.col("behind") <= WALKED) & (F.col("cell") < parts), F.col("cell"))).alias("last"),
+            F.min(F.col("through") - F.col("words")).alias("before"), F.min_by("docs", "cell").alias("docs"),
         )
-        walked = map_batches(parts, make, f"pattern array<string>, end long, ranges {RANGES}, left long").collect()
-        found = {tuple(r["pattern"]): r for r in walked}
-        for pattern, (start, left) in [*open_.items()]:
-            if pattern in found:
-                ranges[pattern] += map(tuple, found[pattern]["ranges"])
-                open_[pattern] = found[pattern]["end"] + 1, found[pattern]["left"]
+        found, walks = {tuple(r["pattern"]): r for r in edges.collect()}, []
+        for pattern, (start, left, bits) in [*open_.items()]:
+            edge = found.get(pattern)
+            if edge is None:  # all that is no larger than the words left fits
+                ranges[pattern].append((start, end_of_places - 1, left))
+                del open_[pattern]
+                continue
+            at, rest_left = start + (edge["edge"] << bits), left - edge["before"]
+            ranges[pattern].append((start, at - 1, left))
+            if edge["edge"] == parts:
+                open_[pattern] = at, rest_left, widest
+            elif edge["docs"] > WALKED and bits:
+                open_[pattern] = at, rest_left, max(bits - STEP_BITS, 0)
             else:
-                # All that is no larger than the words left fits.
-                ranges[pattern].append((start, 2**PLACE_BITS - 1, left))
-                open_[pattern] = 2**PLACE_BITS, 0
-        open_ = {pattern: (start, left) for pattern, (start, left) in open_.items() if left and start < 2**PLACE_BITS}
+                walks.append((list(pattern), at, start + (edge["last"] + 1 << bits) - 1, rest_left))
+                del open_[pattern]
+        if walks:
+            walked = (
+                narrow.join(F.broadcast(spark.createDataFrame(walks, "pattern array<string>, start long, end long, left long")), "pattern")
+                .where("size > 0 and size <= left and place between start and end")
+                .groupBy("pattern", "start", "end", "left", "place", "size").agg(F.sum("size").alias("words"))
+                .groupBy("pattern", "start", "end", "left").agg(F.sort_array(F.collect_list(F.struct("place", "size", "words"))).alias("docs"))
+            )
+            walked = {
+                tuple(r["pattern"]): r
+                for r in map_batches(walked, make, f"pattern array<string>, end long, ranges {RANGES}, left long").collect()
+            }
+            for pattern, _, end, left in walks:
+                result = walked.get(tuple(pattern))  # none where no document fits any more
+                if result is not None:
+                    ranges[tuple(pattern)] += map(tuple, result["ranges"])
+                    left = result["left"]
+                open_[tuple(pattern)] = end + 1, left, widest
     return ranges
 
 

@@ -6,6 +6,11 @@ tokens by its share and sends documents while its balance covers them. Balances
 carry over to the next window and, by the sizes of all shards before, to the next
 shard. A shard is one unbroken stream of tokens that is cut into sequences, so only
 its last sequence, one of several hundred, can need padding.
+
+The proportions are those of the input, or target weights. Then a document's hash
+gives its place among the documents of its source, and the shard at which a stream
+with the target weights reaches that place. A source that runs out leaves its part
+to the others from there on.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ import json
 import os
 import re
 from collections import defaultdict, deque
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +36,8 @@ SEQUENCE = 2048
 WINDOW = 16 * SEQUENCE
 #: Code points in a shard, about, if no document is longer.
 SHARD = 4_000_000
+#: Shards whose sizes are summed up together.
+BLOCK = 1000
 END = 1
 #: The vocabulary's split pattern.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +97,45 @@ def deal(queues: dict, balances: dict, shares: dict, window: int = WINDOW) -> li
     return sent
 
 
-def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, window: int = WINDOW, shard_size: int = SHARD) -> DataFrame:
+def stretches(sizes: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple]:
+    """Where the documents of each queue lie in a stream that keeps ``weights`` while queues last.
+
+    Returns (queue, low, high, at, width): the part of the queue between the shares
+    ``low`` and ``high`` is spread evenly over ``width`` of the stream from ``at`` on.
+    Queues without a weight come after all others, by their sizes.
+    """
+    left, done, at, found = {q: float(n) for q, n in sizes.items() if n}, defaultdict(float), 0.0, []
+    while left:
+        open_ = {q: weights[q] for q in left if weights.get(q)} or dict(left)
+        turns = {q: left[q] / weight for q, weight in open_.items()}
+        turn = min(turns.values())
+        width = turn * sum(open_.values())
+        for q, weight in open_.items():
+            left[q] -= turn * weight
+            ends = turns[q] == turn
+            share = 1.0 if ends else 1 - left[q] / sizes[q]
+            found.append((q, done[q], share, at, width))
+            done[q] = share
+            if ends:
+                del left[q]
+        at += width
+    return found
+
+
+def _with_sums_before(sizes: DataFrame) -> DataFrame:
+    """Add to ``sizes`` (``queue``, ``shard``, ``bytes``) as ``before`` the bytes of the queue in all earlier shards."""
+    sizes = sizes.withColumn("block", F.expr(f"shard div {BLOCK}"))
+    blocks = sizes.groupBy("queue", "block").agg(F.sum("bytes").alias("of_block"))
+    earlier = F.sum("of_block").over(Window.partitionBy("queue").orderBy("block")) - F.col("of_block")
+    inside = F.sum("bytes").over(Window.partitionBy("queue", "block").orderBy("shard")) - F.col("bytes")
+    blocks = blocks.select("queue", "block", earlier.alias("earlier"))
+    return sizes.join(blocks, ["queue", "block"]).withColumn("before", F.col("earlier") + inside).drop("block", "earlier")
+
+
+def pack(
+    docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, window: int = WINDOW, shard_size: int = SHARD,
+    weights: Mapping[str | None, float] | None = None,
+) -> DataFrame:
     """Cut all rows of ``docs`` (``doc_id``, ``text``, ``source``) into pieces of sequences of ``sequence`` tokens.
 
     Returns for each piece ``doc_id``, ``start`` (its document's ids before it),
@@ -99,27 +144,49 @@ def pack(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, window: int
     that id alone. Null sources share a queue. Repeated rows are packed each, null
     ids too; an empty table gives no pieces. A document of any length is cut
     wherever a sequence ends. Reruns agree.
+
+    ``weights`` gives the proportions of the sources in tokens, in order of
+    ``sequence_id``; without it they are those of ``docs``. All rows are packed
+    either way. With weights, the driver holds one entry for each source.
     """
     text = F.coalesce("text", F.lit(""))
-    size = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    size = F.octet_length(text) + 1
+    spark = docs.sparkSession
+    share = F.shiftrightunsigned(F.xxhash64("doc_id", text), 11) / F.lit(2.0**53)
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", text), F.lit(1 + size // shard_size)).alias("shard"),
-        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue"),
+        queue.alias("queue"), share.alias("share"),
         F.col("doc_id").cast("string").alias("doc_id"),  # pandas would round long ids beside a null
         text.alias("text"),
     )
+    if weights is None:
+        total = docs.agg(F.sum(size)).first()[0] or 0
+        place = F.col("share")
+    else:
+        sizes = dict(docs.groupBy(queue).agg(F.sum(size)).collect())
+        total = sum(sizes.values())
+        named = {"" if source is None else f"={source}": weight for source, weight in weights.items()}
+        parts = spark.createDataFrame(stretches(sizes, named), "queue string, low double, high double, at double, width double")
+        rows = rows.join(F.broadcast(parts), "queue").where("share >= low and share < high")
+        place = (F.col("at") + (F.col("share") - F.col("low")) / (F.col("high") - F.col("low")) * F.col("width")) / total
+    count = 1 + total // shard_size
+    rows = rows.select(F.least(F.floor(place * count), F.lit(count - 1)).alias("shard"), "queue", "doc_id", "text")
 
     # Bytes stand for tokens between shards, so that each text is encoded only once.
-    totals = rows.groupBy("shard", "queue").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    by_queue = Window.partitionBy("queue")
-    before = by_queue.orderBy("shard").rangeBetween(Window.unboundedPreceding, -1)
-    all_before = Window.orderBy("shard").rangeBetween(Window.unboundedPreceding, -1)
-    shards = totals.groupBy("shard").agg(F.sum("bytes").alias("of_shard")).select(
-        "shard", F.coalesce(F.sum("of_shard").over(all_before), F.lit(0)).alias("start"), F.sum("of_shard").over(Window.partitionBy()).alias("all")
-    )
-    earned = F.sum("bytes").over(by_queue) / F.col("all") * F.col("start")
-    carried = totals.join(shards, "shard").select(
-        "shard", "queue", "bytes", (earned - F.coalesce(F.sum("bytes").over(before), F.lit(0))).alias("balance")
+    totals = kept(rows.groupBy("shard", "queue").agg(F.sum(F.octet_length("text") + 1).alias("bytes")), "shard-sizes")
+    if weights is None:
+        parts = totals.groupBy("queue").agg(F.sum("bytes").alias("of_queue")).select(
+            "queue", "of_queue", F.lit(0.0).alias("low"), F.lit(1.0).alias("high"), F.lit(0.0).alias("at"), F.lit(float(total)).alias("width")
+        )
+    else:
+        parts = parts.join(totals.groupBy("queue").agg(F.sum("bytes").alias("of_queue")), "queue")
+    shards = _with_sums_before(totals.groupBy(F.lit("").alias("queue"), "shard").agg(F.sum("bytes").alias("bytes")))
+    reached = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("start") - F.col("at")) / F.col("width")))
+    carried = (
+        _with_sums_before(totals).join(shards.select("shard", F.col("before").alias("start")), "shard").join(parts, "queue")
+        .groupBy("shard", "queue", "bytes", "before")
+        .agg(F.sum(reached * (F.col("high") - F.col("low")) * F.col("of_queue")).alias("earned"))
+        .select("shard", "queue", "bytes", (F.col("earned") - F.col("before")).alias("balance"))
     )
     carried = kept(carried, "shard-balances")
 
