@@ -9,9 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders named since the innermost ``intermediate_tables`` of this thread began.
+_named: ContextVar[list[str] | None] = ContextVar("named", default=None)
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the session's checkpoint folder (``spark.checkpoint.dir``).
@@ -34,7 +40,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """The path of a new folder for ``name`` under the session's checkpoint folder."""
     ensure_checkpoint_dir(spark)
-    return f"{spark.sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
+    path = f"{spark.sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
+    if (named := _named.get()) is not None:
+        named.append(path)
+    return path
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end what was written inside to folders from ``fresh_folder``.
+
+    For steps that write their result to a folder named before: no DataFrame made
+    inside can be read afterwards. After an error everything stays, to be looked at.
+    """
+    token = _named.set([])
+    try:
+        yield
+        for path in _named.get():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    finally:
+        _named.reset(token)
 
 
 def kept(df: DataFrame, name: str) -> DataFrame:
