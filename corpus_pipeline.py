@@ -3,6 +3,8 @@
 Each stage takes the Spark session, the documents that the stage before has kept
 and the folder of the input tables. ``run`` writes every stage's result as Parquet
 before the next one reads it, so a lost executor never costs more than one stage.
+Tables that a stage writes on its way are deleted when it ends, and the documents
+between stages at the end of the run; only the last result stays.
 Null texts, null ids, empty tables and extra columns are treated as each stage's
 operator describes.
 """
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.llm import exact_copies, language, mixing, near_copies, packing
-from forumlens.sources.shared import kept
+from forumlens.sources.shared import fresh_folder, intermediate_tables
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,6 +54,12 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents under ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    for name, stage in STAGES:
-        docs = kept(stage(spark, docs, root), name)
+    result = fresh_folder(spark, "prepared")
+    with intermediate_tables(spark):
+        for name, stage in STAGES:
+            path = result if (name, stage) == STAGES[-1] else fresh_folder(spark, name)
+            with intermediate_tables(spark):
+                made = stage(spark, docs, root)
+                made.write.parquet(path)
+            docs = spark.read.schema(made.schema).parquet(path)
     return docs
