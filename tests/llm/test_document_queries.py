@@ -5,11 +5,13 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from forumlens.llm import language, mixing, packing, quality, secrets, token_counts, toxicity
+from forumlens.sources.shared import kept
 
 #: Secrets are invented for the tests.
 PATTERNS = {
@@ -119,10 +121,14 @@ def test_the_pipeline_runs_its_stages_in_order(spark, corpus):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     left = {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = corpus_pipeline.kept(stage(spark, docs, root), name)
+        docs = kept(stage(spark, docs, root), name)
         left[name] = docs
     ids = {name: {r[0] for r in df.select("doc_id").collect()} for name, df in left.items()}
     assert 2004 not in ids["known_languages"] and 5 in ids["known_languages"]
     assert len(ids["without_copies"] & {5, *range(1000, 1005)}) == 1 and len(ids["without_near_copies"] & {7, 2000}) == 1
     assert ids["packed"] == ids["mixed_sources"] <= ids["without_near_copies"] <= ids["without_copies"] <= ids["known_languages"] < set(rows)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
     assert corpus_pipeline.run(spark, root).count() == left["packed"].count()
+    # No intermediate table stays; checkpoints (rdd-...) are Spark's own to clean.
+    assert [name for path in set(folder.iterdir()) - before if (name := path.name.partition("-")[0]) != "rdd"] == ["prepared"]
