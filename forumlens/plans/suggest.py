@@ -13,6 +13,9 @@ SUGGESTIONS = 5
 PRIOR_QUESTIONS = 2.0
 #: A word speaks for a tag when it is this many times as frequent under it as overall.
 LEAST_LIFT = 1.5
+#: Busiest users of a tag that are looked at first, and how many times as many in each further step.
+FIRST_DEPTH = 16
+DEEPER = 4
 NO_TAGS = "tag string, score double"
 
 
@@ -105,35 +108,52 @@ def answers_per_tag(posts: DataFrame, users: DataFrame) -> DataFrame:
         "site", "tag", "user_id").agg(F.sum("n").alias("n"))
 
 
-def best_for_tag_sets(asked: DataFrame, given: DataFrame, count: int) -> DataFrame:
-    """For each (``site``, ``tags``) of ``asked``, the ``count`` users with the most answers under its tags.
+def _best_of_busiest(single: DataFrame, given: DataFrame, depth: int, count: int) -> DataFrame:
+    """The ``count`` best users of each tag set among the ``depth`` busiest of its tags; ``sure`` if nobody else can be better.
 
-    A tag's ``count``-th busiest user sets a mark: whoever is among the best for the whole
-    set has at least that many answers in all, so at least the mark divided by the number
-    of tags under one of them. Only such users are looked at, found by tag and magnitude,
-    and the long tail of a common tag never meets its questions.
+    ``single`` has ``set_id``, ``site`` and ``tag``. Somebody missing from the lists has at most the
+    answers of the last one listed under each tag, and if just as many, a greater Id.
     """
     busiest = Window.partitionBy("site", "tag").orderBy(F.desc("n"), "user_id")
-    marks = given.withColumn("place", F.row_number().over(busiest)).where(F.col("place") <= count).groupBy("site", "tag").agg(
-        F.max("n").alias("most"), F.max(F.when(F.col("place") == count, F.col("n"))).alias("mark")
+    # One more than needed shows whether a list is cut off.
+    listed = given.withColumn("place", F.row_number().over(busiest)).where(F.col("place") <= depth + 1)
+    last = F.max(F.when(F.col("place") == depth, F.struct("n", "user_id")))
+    lists = listed.groupBy("site", "tag").agg(
+        F.collect_list(F.when(F.col("place") <= depth, F.col("user_id"))).alias("users"),
+        F.when(F.max("place") > depth, last).alias("last"),
+    )
+    held = single.join(lists, ["site", "tag"])
+    unlisted = held.groupBy("set_id").agg(F.coalesce(F.sum("last.n"), F.lit(0)).alias("most"), F.max("last.user_id").alias("after"))
+    candidates = held.select("set_id", F.explode("users").alias("user_id")).distinct()
+    points = candidates.join(single, "set_id").join(given, ["site", "tag", "user_id"]).groupBy("set_id", "user_id").agg(F.sum("n").alias("points"))
+    best = Window.partitionBy("set_id").orderBy(F.desc("points"), "user_id")
+    ranked = points.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count).groupBy("set_id").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("points")).alias("down"), "user_id", "points"))).alias("ranked")
     )
-    single = asked.select("site", "tags", F.explode("tags").alias("tag")).join(marks, ["site", "tag"])
-    least = asked.join(single.groupBy("site", "tags").agg(F.max("mark").alias("mark")), ["site", "tags"]).select(
-        "site", "tags", F.greatest(F.ceil(F.coalesce("mark", F.lit(1)) / F.size("tags")), F.lit(1)).alias("least")
+    worst = F.element_at("ranked", -1)
+    beaten = (F.size("ranked") == count) & (
+        (worst["points"] > F.col("most")) | ((worst["points"] == F.col("most")) & (worst["user_id"] <= F.col("after")))
     )
+    return ranked.join(unlisted, "set_id").select("set_id", "ranked", ((F.col("most") == 0) | beaten).alias("sure"))
 
-    def magnitude(n: Column) -> Column:
-        return F.floor(F.log2(n)).cast("int")
 
-    wanted = single.select("site", "tags", "tag", "most").join(least, ["site", "tags"]).where(F.col("least") <= F.col("most")).select(
-        "site", "tags", "tag", "least", F.explode(F.sequence(magnitude(F.col("least")), magnitude(F.col("most")))).alias("size")
-    )
-    candidates = wanted.join(given.withColumn("size", magnitude(F.col("n"))), ["site", "tag", "size"]).where(
-        F.col("n") >= F.col("least")).select("site", "tags", "user_id").distinct()
-    points = candidates.select("site", "tags", "user_id", F.explode("tags").alias("tag")).join(given, ["site", "tag", "user_id"]).groupBy(
-        "site", "tags", "user_id").agg(F.sum("n").alias("points"))
-    best = Window.partitionBy("site", "tags").orderBy(F.desc("points"), "user_id")
-    return points.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count).drop("place")
+def best_for_tag_sets(asked: DataFrame, given: DataFrame, count: int) -> DataFrame:
+    """For each (``site``, ``tags``) of ``asked``, ``ranked``: the ``count`` users with the most answers under its tags.
+
+    Only the busiest users of each tag are looked at first. Where somebody further down
+    could still be among the best, the lists are made longer, for those tag sets alone. So the
+    long tail of a common tag doesn't meet all of its questions.
+    """
+    sets = kept(asked.select(F.monotonically_increasing_id().alias("set_id"), "site", "tags"), "tag-sets")
+    single, depth, found = sets.select("set_id", "site", F.explode("tags").alias("tag")), FIRST_DEPTH, None
+    while True:
+        ranked = kept(_best_of_busiest(single, given, depth, count), "best-of-busiest")
+        sure = ranked.where("sure").drop("sure")
+        found = sure if found is None else found.unionByName(sure)
+        unsure = ranked.where("NOT sure").select("set_id")
+        if unsure.isEmpty():
+            return sets.join(found, "set_id").drop("set_id")
+        single, depth = single.join(unsure, "set_id", "left_semi"), depth * DEEPER
 
 
 def suggest_answerers(posts: DataFrame, users: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
@@ -146,9 +166,7 @@ def suggest_answerers(posts: DataFrame, users: DataFrame, count: int = SUGGESTIO
     still_open = posts.where((F.col("post_type_id") == 1) & F.col("closed_date").isNull() & (F.size("tag_list") > 0)).join(
         answered, "id", "left_anti").select("id", "site", "owner_user_id", _tag_set())
     given = kept(answers_per_tag(posts, users), "answers-per-tag")
-    ranked = best_for_tag_sets(still_open.select("site", "tags").distinct(), given, count + 1).groupBy("site", "tags").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("points")).alias("down"), "user_id", "points"))).alias("ranked")
-    )
+    ranked = best_for_tag_sets(still_open.select("site", "tags").distinct(), given, count + 1)
     others = F.filter("ranked", lambda user: ~F.equal_null(user["user_id"], F.col("owner_user_id")))
     return still_open.join(ranked, ["site", "tags"]).select(
         F.col("id").alias("question_id"), "site", F.posexplode(F.slice(others, 1, count)).alias("at", "user")
