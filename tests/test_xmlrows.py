@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from pyspark.sql import functions as F
 
 from forumlens.sources import tables as T
-from forumlens.sources.xmlrows import is_record_line, is_well_formed
+from forumlens.sources.xmlrows import is_record_line, is_well_formed, pairs_sql, well_formed_sql
 
 # Lines made up for the test: each with whether it is a record line and whether it is malformed.
 LINES = [
@@ -60,6 +60,15 @@ def test_hand_made_lines(spark):
             assert ok == (not malformed), value
 
 
+def test_attributes_are_scanned_once_for_each_line():
+    assert well_formed_sql("value").count(pairs_sql("value")) == 1
+
+
+def test_non_characters_are_malformed(spark):
+    values = [f'<row Id="1" Body="{c}" />' for c in "\ufffd\ufffe\uffff"]
+    assert [_classify(spark, values)[v][1] for v in values] == [True, False, False]
+
+
 def test_malformed_count_of_hand_made_lines(spark, line_root):
     rows = [("stats", "2016-03-01", "Posts.xml", i + 1, v) for i, (v, _, _) in enumerate(LINES)]
     root = line_root({"post_rows": rows})
