@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from pyspark.sql import functions as F
 
 from forumlens.sources import tables as T
-from forumlens.sources.xmlrows import is_record_line, is_well_formed, pairs_sql, well_formed_sql
+from forumlens.sources.xmlrows import is_record_line, is_well_formed, lit, named_sql, names_sql, pairs_sql, values_sql, well_formed_sql
 
 # Lines made up for the test: each with whether it is a record line and whether it is malformed.
 LINES = [
@@ -64,6 +64,12 @@ def test_attributes_are_scanned_once_for_each_line():
     assert well_formed_sql("value").count(pairs_sql("value")) == 1
 
 
+def test_only_named_attributes_are_taken(spark):
+    line = """  <row Id="1" Body="a = b" \t Score\t= '2' OwnerUserId="3"/>"""
+    named = named_sql(pairs_sql(lit(line)), ["Score", "Id", "Missing"])
+    assert spark.sql(f"SELECT {names_sql(named)}, {values_sql(named)}").first()[:] == (["Id", "Score"], ["1", "2"])
+
+
 def test_non_characters_are_malformed(spark):
     values = [f'<row Id="1" Body="{c}" />' for c in "\ufffd\ufffe\uffff"]
     assert [_classify(spark, values)[v][1] for v in values] == [True, False, False]
